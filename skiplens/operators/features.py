@@ -218,7 +218,7 @@ def _track_value(name: str, ranges: dict[str, tuple]) -> F.Column:
 
 
 def sequence_table(plays: DataFrame, layout: SequenceLayout) -> DataFrame:
-    """One row per session with a kept history play: ``session_id, shard, tensor``.
+    """One row per session with a history play: ``session_id, shard, tensor``.
 
     ``plays`` holds both halves with ``is_history``, ``slot``, catalogue columns
     and ``percent_total``. ``tensor`` has ``steps`` rows of len(channels) values;
@@ -256,15 +256,16 @@ def sequence_table(plays: DataFrame, layout: SequenceLayout) -> DataFrame:
         ]
     )
     item = F.struct(F.col("slot").alias("k"), cells.alias("v"))
+    kept = F.col("slot").between(1, steps)
     per_session = (
-        plays.filter(F.col("slot").between(1, steps))
-        .groupBy("session_id")
+        plays.groupBy("session_id")
         .agg(
             F.max(F.when(hist, F.col("shard"))).alias("shard"),
-            F.collect_list(F.when(hist, item)).alias("hs"),
-            F.collect_list(F.when(~hist, item)).alias("ts"),
+            F.max(hist.cast("int")).alias("_has_history"),
+            F.collect_list(F.when(hist & kept, item)).alias("hs"),
+            F.collect_list(F.when(~hist & kept, item)).alias("ts"),
         )
-        .filter(F.size("hs") > 0)
+        .filter(F.col("_has_history") == 1)
     )
     hm = _slot_map(F.col("hs"))
     tm = _slot_map(F.col("ts"))

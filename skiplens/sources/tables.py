@@ -158,6 +158,7 @@ def write_answers(df: DataFrame, path: str, partition_cols: list[str], answer_co
         df.orderBy(*partition_cols, "session_id")
         .select(*partition_cols, F.coalesce(F.col(answer_col), F.lit("")).alias("value"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .text(path)
     )
