@@ -18,7 +18,7 @@ def col_(c) -> Column:
 
 def clean_category(c) -> Column:
     """Trim spaces and tabs, lower-case, and turn an empty result into null."""
-    trimmed = F.lower(F.regexp_replace(col_(c), r"^[ \t]+|[ \t]+$", ""))
+    trimmed = F.lower(F.btrim(col_(c), F.lit(" \t")))
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 

@@ -84,7 +84,7 @@ def decode_unknown_codes(catalog: DataFrame) -> DataFrame:
         "tempo": F.when(F.col("tempo") == 0, F.lit(None).cast("double")).otherwise(F.col("tempo")),
         "time_signature": F.when(F.col("time_signature").isin(0, 1), null_int).otherwise(F.col("time_signature")),
         "key": F.when(F.col("key") == -1, null_int).otherwise(F.col("key")),
-        "mode": F.lower(F.regexp_replace(F.col("mode"), r"^[ \t]+|[ \t]+$", "")),
+        "mode": F.lower(F.btrim(F.col("mode"), F.lit(" \t"))),
     }
     return catalog.select(*[fixes.get(c, F.col(c)).alias(c) for c in catalog.columns])
 

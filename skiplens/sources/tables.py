@@ -33,8 +33,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table stored as a few large unsplittable files (one Parquet row group
+    each) would otherwise be cleaned and pre-aggregated by a handful of tasks.
+    A table with many splits, the normal case for large data, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet_table(spark: SparkSession, data_dir: str, name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    return select_typed(spark.read.parquet(table_path(data_dir, name)), columns, name)
+    return spread(select_typed(spark.read.parquet(table_path(data_dir, name)), columns, name))
 
 
 def read_play_log(spark: SparkSession, data_dir: str, name: str = "play_log") -> DataFrame:
