@@ -115,9 +115,12 @@ def tree_table(history: DataFrame, targets: DataFrame, vocab: dict[str, list[str
     )
     hm = _slot_map(F.transform("hs", lambda x: F.struct(x["k"], x["v"])))
     tm = _slot_map(F.transform("ts", lambda x: F.struct(x["k"], F.struct(x["p"].alias("p"), x["l"].alias("l")))))
-    flat = F.transform(
-        F.sequence(F.lit(0), F.lit(n_ch * slots - 1)),
-        lambda i: F.try_element_at(F.try_element_at(hm, (i % slots) + 1), (F.floor(i / slots) + 1).cast("int")),
+    # One array of channel values per lag (nulls where the lag is absent), zipped
+    # channel by channel and flattened: channel-major order with ten lags each.
+    blank = F.array_repeat(F.lit(None).cast("double"), n_ch)
+    lags = [F.coalesce(F.try_element_at(hm, F.lit(lag)), blank).alias(f"l{lag}") for lag in range(1, slots + 1)]
+    flat = F.flatten(
+        F.transform(F.arrays_zip(*lags), lambda x: F.array(*[x[f"l{lag}"] for lag in range(1, slots + 1)]))
     )
     horizons = F.sequence(F.lit(1), F.lit(slots))
     return per_session.select(
