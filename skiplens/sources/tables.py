@@ -176,12 +176,3 @@ def write_answers(df: DataFrame, path: str, partition_cols: list[str], answer_co
         .text(path)
     )
 
-
-def read_answer_folder(spark: SparkSession, path: str) -> list[str]:
-    """Lines of one answer folder in file order (for checks on small outputs)."""
-    files = sorted(f for f in os.listdir(path) if f.startswith("part-"))
-    lines: list[str] = []
-    for name in files:
-        with open(os.path.join(path, name)) as handle:
-            lines.extend(handle.read().splitlines())
-    return lines
