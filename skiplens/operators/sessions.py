@@ -14,6 +14,19 @@ def is_history_expr() -> F.Column:
     return 2 * F.col("session_position") <= F.col("session_length")
 
 
+def with_session_totals(df: DataFrame, totals: dict[str, F.Column]) -> DataFrame:
+    """Attach per-session aggregates (``name -> aggregate``) to every row.
+
+    The aggregates come from a ``groupBy("session_id")``, which combines on the
+    map side, and are joined back on ``session_id``. Unlike a window keyed by
+    session alone, a session holding a large share of all rows is never sorted
+    and buffered by one task: its partial sums are combined before the shuffle,
+    and adaptive execution splits its rows over several tasks for the join.
+    """
+    per_session = df.groupBy("session_id").agg(*[expr.alias(name) for name, expr in totals.items()])
+    return df.join(per_session, "session_id")
+
+
 def split_halves(clean: DataFrame) -> DataFrame:
     """Add ``is_history``, ``half_size`` (N), ``slot`` and ``has_history``.
 
@@ -22,16 +35,14 @@ def split_halves(clean: DataFrame) -> DataFrame:
     ``session_position - (session_length - N)`` for targets (1 = first). With
     gaps in positions slots differ from row numbers and may leave 1..10.
 
-    One window keyed by ``session_id`` alone serves every count, so the step
-    adds at most one exchange, none when the input is already partitioned by
-    session (as clean plays are). A valid session holds at most one row per
-    position, so the window's group is bounded by the declared length.
+    Both counts come from one per-session aggregate joined back to the plays
+    (see :func:`with_session_totals`).
     """
-    session = Window.partitionBy("session_id")
     hist = is_history_expr()
-    n_history = F.sum(hist.cast("int")).over(session)
-    n_all = F.count(F.lit(1)).over(session)
-    df = clean.withColumn("is_history", hist).withColumn("_n_history", n_history).withColumn("_n_all", n_all)
+    df = with_session_totals(
+        clean.withColumn("is_history", hist),
+        {"_n_history": F.sum(hist.cast("int")), "_n_all": F.count(F.lit(1))},
+    ).select(*clean.columns, "is_history", "_n_history", "_n_all")
     half = F.when(F.col("is_history"), F.col("_n_history")).otherwise(F.col("_n_all") - F.col("_n_history"))
     df = df.withColumn("half_size", half.cast("int"))
     slot = F.when(

@@ -3,7 +3,7 @@ table, per-horizon training sets and the sequence tensor."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiplens import schema as S
@@ -116,12 +116,13 @@ def unlabelled_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     their distinct targets with the prior, each with its lag or horizon slot."""
     history = sessions.split_halves(clean_play_log(spark, data_dir, "scoring_history")).filter(F.col("is_history"))
     targets = cleaning.distinct_targets(tables.read_scoring_targets(spark, data_dir))
-    session = Window.partitionBy("session_id")
-    n = F.count(F.lit(1)).over(session)
-    length = F.max("session_length").over(session)
-    targets = targets.withColumn("slot", (F.col("session_position") - (length - n)).cast("int")).withColumn(
-        "is_history", F.lit(False)
-    ).withColumn("skip_2", F.lit(None).cast("boolean"))
+    with_totals = sessions.with_session_totals(targets, {"_n": F.count(F.lit(1)), "_length": F.max("session_length")})
+    targets = with_totals.select(
+        *targets.columns,
+        (F.col("session_position") - (F.col("_length") - F.col("_n"))).cast("int").alias("slot"),
+        F.lit(False).alias("is_history"),
+        F.lit(None).cast("boolean").alias("skip_2"),
+    )
     return history, with_prior(targets, tables.read_track_prior(spark, data_dir))
 
 

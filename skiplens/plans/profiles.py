@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skiplens import schema as S
@@ -253,8 +253,10 @@ SELECT session_id, session_position, is_history, half_size, slot FROM split
 def session_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean play with the mean skip label of its session's history."""
     split = split_play_log(spark, data_dir)
-    rate = F.avg(F.when(F.col("is_history"), F.col("skip_2").cast("double"))).over(Window.partitionBy("session_id"))
-    return split.select("session_id", "session_position", rate.alias("history_skip_rate"))
+    rate = F.avg(F.when(F.col("is_history"), F.col("skip_2").cast("double")))
+    return sessions.with_session_totals(split, {"history_skip_rate": rate}).select(
+        "session_id", "session_position", "history_skip_rate"
+    )
 
 
 SESSION_SKIP_RATE_SQL = f"""
