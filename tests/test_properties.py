@@ -124,3 +124,31 @@ def test_sequence_tensor_shape(spark):
     for r in rows:
         assert len(r["tensor"]) == 10 and all(len(step) == 119 for step in r["tensor"])
         assert all(v is not None for step in r["tensor"] for v in step)
+
+
+def test_split_holds_for_one_very_large_session(spark):
+    """One session far larger than the rest (with a gap) among small ones,
+    spread over many partitions: half sizes and slots equal a plain count."""
+    from skiplens.operators import sessions
+
+    rows = [("hot", p, 6001) for p in range(1, 6002) if p != 17]
+    rows += [(f"s{i}", p, 5 + i % 4) for i in range(40) for p in range(1, 5 + i % 4 + 1) if (i, p) != (3, 2)]
+    plays = spark.createDataFrame(rows, "session_id string, session_position int, session_length int").repartition(
+        16, "session_position"
+    )
+    got = {
+        (r["session_id"], r["session_position"]): (r["is_history"], r["half_size"], r["slot"], r["has_history"])
+        for r in sessions.split_halves(plays).collect()
+    }
+    expected = {}
+    by_session = {}
+    for sid, pos, length in rows:
+        by_session.setdefault(sid, []).append((pos, length))
+    for sid, plays_of in by_session.items():
+        n_hist = sum(1 for pos, length in plays_of if 2 * pos <= length)
+        for pos, length in plays_of:
+            is_hist = 2 * pos <= length
+            half = n_hist if is_hist else len(plays_of) - n_hist
+            slot = half - pos + 1 if is_hist else pos - (length - half)
+            expected[(sid, pos)] = (is_hist, half, slot, n_hist > 0)
+    assert got == expected
