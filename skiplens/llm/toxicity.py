@@ -54,10 +54,14 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(texts: pa.Array, known: Lookup) -> tuple[np.ndarray, np.ndarray]:
     """Each known term of each text once: numbers of texts and of terms, in order."""
-    hashes, owner = terms(texts)
-    at, number = known.find(hashes)
-    both = np.unique(owner[at] * np.int64(len(known.keys) + 1) + number)
-    return both // (len(known.keys) + 1), both % (len(known.keys) + 1)
+    found, width, done = [np.zeros(0, np.int64)], len(known.keys) + 1, 0
+    for part in slices(pa.record_batch([texts], names=["text"]), "text"):
+        hashes, owner = terms(part.column(0))
+        at, number = known.find(hashes)
+        found.append(np.unique((owner[at] + done) * np.int64(width) + number))
+        done += part.num_rows
+    both = np.concatenate(found)
+    return both // width, both % width
 
 
 def swapped(text: str, groups: list[list[str]] = IDENTITY_TERMS) -> list[str]:
@@ -113,8 +117,13 @@ def fit(texts: pa.Array, labels: list[int], groups: list[list[str]] = IDENTITY_T
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
         seen.append(hashes[np.r_[True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])]] if len(hashes) else hashes)
-    found, counts = np.unique(np.concatenate(seen), return_counts=True)
-    known = Lookup(found[counts >= least_texts])
+    # Sorted in place: this is the largest array that training holds.
+    every = np.concatenate(seen)
+    del seen
+    every.sort()
+    first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.zeros(0, np.int64)
+    known = Lookup(every[first[np.diff(np.r_[first, len(every)]) >= least_texts]])
+    del every, first
 
     pairs = [(text, other) for text in texts.to_pylist() for other in swapped(text or "", groups)]
     for stage in ({"sparse": sparse, "smooth": 0.0}, {"sparse": 0.0, "smooth": 1e-4}):
