@@ -96,12 +96,13 @@ def fit(texts: pa.Array, labels: list, size: int = 16, epochs: int = 6, rate: fl
         kinds = list(subwords(split_words(part.column(0))))
         for i in range(part.num_rows):
             found, counts = np.unique(np.concatenate([b[f[i] : f[i + 1]] for b, f in kinds]), return_counts=True)
-            rows.append((found, (counts / max(1, counts.sum())).astype(np.float32)))
+            rows.append((found, np.minimum(counts, 65535).astype(np.uint16)))
     targets = np.searchsorted(classes, labels)
     steps, step = epochs * len(rows), 0
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
-            found, share = rows[i]
+            found, counts = rows[i]
+            share = counts / np.float32(max(1, counts.sum()))
             pace = rate * (1 - step / steps)
             step += 1
             mean = share @ vectors[found]
