@@ -114,19 +114,12 @@ def vocabulary_table(entries: DataFrame) -> DataFrame:
     return first.select("vocabulary", "value", F.row_number().over(order).cast("int").alias("rank"))
 
 
-class VocabularyTooLarge(ValueError):
-    """A vocabulary has more values than an encoder accepts."""
-
-
-def frozen_vocabularies(entries: DataFrame, max_values: int = 10_000) -> dict[str, list[str]]:
+def frozen_vocabularies(entries: DataFrame) -> dict[str, list[str]]:
     """Vocabularies as ordered Python lists, for building encoder columns.
 
-    Only ``max_values + 1`` rows are ever fetched; a larger vocabulary is an error
-    instead of an unbounded transfer to the driver.
+    An encoder has a column for each value, so the lists are as short as a table is wide.
     """
-    rows = vocabulary_table(entries).limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise VocabularyTooLarge(f"vocabularies hold more than {max_values} values")
+    rows = vocabulary_table(entries).collect()
     frozen: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["vocabulary"], r["rank"])):
         frozen.setdefault(row["vocabulary"], []).append(row["value"])
