@@ -94,3 +94,10 @@ def sample_bag_shards(shards: DataFrame, bags: int, per_bag: int, seed: int, exc
     exploded = candidates.withColumn("bag", F.explode(F.sequence(F.lit(1), F.lit(bags))))
     order = Window.partitionBy("bag").orderBy(F.xxhash64(F.lit(seed), F.col("bag"), F.col("shard")), "shard")
     return exploded.withColumn("_pick", F.row_number().over(order)).filter(F.col("_pick") <= per_bag).drop("_pick")
+
+
+def sessions_of_shards(targets: DataFrame, shards: list[int]) -> DataFrame:
+    """Ids of the sessions that count in ``shards``: a session with targets in
+    several shards counts in the highest."""
+    per_session = targets.groupBy("session_id").agg(F.max("shard").alias("shard"))
+    return per_session.filter(F.col("shard").isin(shards)).select("session_id")

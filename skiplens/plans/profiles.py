@@ -287,7 +287,7 @@ FROM clean GROUP BY session_id
 
 def ordered_session_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean plays numbered in (session_id, session_position) order within each
-    shard; with an output folder, written as one ordered folder per shard."""
+    shard; with an output folder, written as one ordered file per shard."""
     clean = clean_play_log(spark, data_dir).select(
         "shard", "session_id", "session_position", "track_id_clean", "skip_2"
     )
@@ -297,7 +297,8 @@ def ordered_session_export(spark: SparkSession, data_dir: str, output: str | Non
     target = output_dir(spark, output)
     if target is not None:
         path = os.path.join(target, "ordered_sessions")
-        numbered.orderBy("shard", "seq").write.mode("overwrite").partitionBy("shard").parquet(path)
+        ordered = numbered.repartition("shard").sortWithinPartitions("shard", "seq")
+        ordered.write.mode("overwrite").partitionBy("shard").parquet(path)
     return numbered
 
 

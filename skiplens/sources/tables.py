@@ -1,9 +1,9 @@
 """Readers for the session log, catalogue, prior, vocabularies, scores and journal.
 
 Every reader selects columns by name and casts them to the library's types, so
-extra columns are ignored and reordered files read the same. Parquet is the
-default storage; headed CSV shards and the space-separated score files are read
-by the same name-based rules.
+extra columns are ignored and reordered files read the same. Tables are Parquet
+unless the session setting ``spark.skiplens.tableFormat`` says ``csv``: then each
+job reads headed CSV files from ``<name>.csv``, one file or a folder of shards.
 """
 
 from __future__ import annotations
@@ -29,17 +29,30 @@ def select_typed(df: DataFrame, columns: list[tuple[str, str]], table: str = "in
     return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+TABLE_FORMAT_CONF = "spark.skiplens.tableFormat"
 
 
-def read_parquet_table(spark: SparkSession, data_dir: str, name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    return select_typed(spark.read.parquet(table_path(data_dir, name)), columns, name)
+def table_format(spark: SparkSession) -> str:
+    kind = spark.conf.get(TABLE_FORMAT_CONF, "parquet")
+    if kind not in ("parquet", "csv"):
+        raise ValueError(f"{TABLE_FORMAT_CONF} must be parquet or csv, not {kind}")
+    return kind
+
+
+def table_path(data_dir: str, name: str, kind: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{name}.{kind}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[tuple[str, str]]) -> DataFrame:
+    kind = table_format(spark)
+    path = table_path(data_dir, name, kind)
+    raw = read_headed_csv(spark, path) if kind == "csv" else spark.read.parquet(path)
+    return select_typed(raw, columns, name)
 
 
 def read_play_log(spark: SparkSession, data_dir: str, name: str = "play_log") -> DataFrame:
     """Labelled plays (or, with ``name='scoring_history'``, unlabelled history)."""
-    return read_parquet_table(spark, data_dir, name, S.PLAY_COLUMNS)
+    return read_table(spark, data_dir, name, S.PLAY_COLUMNS)
 
 
 def read_scoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,51 +60,54 @@ def read_scoring_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_scoring_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "scoring_targets", S.TARGET_COLUMNS)
+    return read_table(spark, data_dir, "scoring_targets", S.TARGET_COLUMNS)
 
 
 def read_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "model_scores", S.SCORE_COLUMNS)
+    return read_table(spark, data_dir, "model_scores", S.SCORE_COLUMNS)
 
 
 def read_track_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "track_catalog", S.CATALOG_COLUMNS)
+    return read_table(spark, data_dir, "track_catalog", S.CATALOG_COLUMNS)
 
 
 def read_track_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "track_prior", S.PRIOR_COLUMNS)
+    return read_table(spark, data_dir, "track_prior", S.PRIOR_COLUMNS)
 
 
 def read_vocab_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet_table(spark, data_dir, "vocab_entries", S.VOCAB_COLUMNS)
+    return read_table(spark, data_dir, "vocab_entries", S.VOCAB_COLUMNS)
 
 
 def read_journal(spark: SparkSession, data_dir: str, name: str = "finished_shards") -> DataFrame:
-    return read_parquet_table(spark, data_dir, name, S.JOURNAL_COLUMNS)
+    return read_table(spark, data_dir, name, S.JOURNAL_COLUMNS)
 
 
 # --- delimited text -------------------------------------------------------------
 
 
-def read_session_csv(spark: SparkSession, paths: str | list[str], columns=S.PLAY_COLUMNS) -> DataFrame:
-    """Headed CSV shards: read every column as text, then select and cast by name.
+def read_headed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headed CSV files with every column as text.
 
-    A partial CSV schema would bind by position, so the header decides instead.
-    The file name is kept as ``source_file``.
+    A partial CSV schema would bind by position, so the header decides, and
+    :func:`select_typed` picks and casts the columns by name.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    return select_typed(raw, columns, "session csv").withColumn("source_file", F.col("_metadata.file_name"))
+    return spark.read.option("header", True).option("inferSchema", False).csv(paths)
+
+
+def read_session_csv(spark: SparkSession, paths: str | list[str], columns=S.PLAY_COLUMNS) -> DataFrame:
+    """Headed CSV shards of the session log, with the file name as ``source_file``."""
+    raw = read_headed_csv(spark, paths).withColumn("source_file", F.col("_metadata.file_name"))
+    return select_typed(raw, [*columns, ("source_file", "string")], "session csv")
 
 
 def read_item_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Catalogue files as headed CSV; several overlapping files read as one table."""
-    raw = spark.read.option("header", True).csv(paths)
-    return select_typed(raw, S.CATALOG_COLUMNS, "catalogue csv")
+    return select_typed(read_headed_csv(spark, paths), S.CATALOG_COLUMNS, "catalogue csv")
 
 
 def read_prior_csv(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.option("header", True).csv(path)
-    return select_typed(raw, S.PRIOR_COLUMNS, "prior csv")
+    return select_typed(read_headed_csv(spark, path), S.PRIOR_COLUMNS, "prior csv")
 
 
 def read_vocabulary_text(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -127,13 +143,19 @@ def list_shards(spark: SparkSession, path: str, pattern: str) -> DataFrame:
 SCORE_FILE_SCHEMA = "session_id string, session_position int, prediction double"
 
 
-def write_scores(df: DataFrame, path: str) -> None:
+def write_scores(df: DataFrame, path: str, by_shard: bool = False) -> None:
     """Write ``session_id session_position prediction`` as gzipped, space-separated,
-    headerless, unquoted text, rows in session and position order."""
+    headerless, unquoted text, rows in session and position order. With
+    ``by_shard`` each shard has its own folder, and only the folders of the
+    shards in ``df`` are replaced."""
+    columns = ["session_id", "session_position", "prediction"]
+    if by_shard:
+        ordered = df.select("shard", *columns).repartition("shard").sortWithinPartitions("shard", *columns[:2])
+        writer = ordered.write.partitionBy("shard").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = df.select(*columns).orderBy(*columns[:2]).write
     (
-        df.select("session_id", "session_position", "prediction")
-        .orderBy("session_id", "session_position")
-        .write.mode("overwrite")
+        writer.mode("overwrite")
         .option("sep", " ")
         .option("header", False)
         .option("quote", "")
@@ -148,18 +170,17 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_answers(df: DataFrame, path: str, partition_cols: list[str], answer_col: str = "answer") -> None:
-    """One folder per partition value, one answer per line in ``session_id`` byte order.
+    """One file per partition value, one answer per line in ``session_id`` byte order.
 
-    The rows are range-partitioned and sorted on (partition columns, session_id),
-    so a large shard is spread over several writer tasks; the part files of a
-    folder, taken in name order, hold the lines in order. No ids are written.
+    Each file is sorted by the task that writes it, and that sort spills to disk,
+    so a large shard needs time but no more memory. No ids are written.
     """
     (
-        df.orderBy(*partition_cols, "session_id")
+        df.repartition(*partition_cols)
+        .sortWithinPartitions(*partition_cols, "session_id")
         .select(*partition_cols, F.coalesce(F.col(answer_col), F.lit("")).alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .text(path)
     )
-
