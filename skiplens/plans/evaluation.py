@@ -12,7 +12,7 @@ from skiplens import schema as S
 from skiplens.functions.columns import is_correct, threshold
 from skiplens.operators import cleaning, evaluation, sessions
 from skiplens.plans.common import CLEAN_PLAYS_CTE, SPLIT_CTE, clean_play_log, split_play_log
-from skiplens.session import output_dir
+from skiplens.session import materialize, output_dir
 from skiplens.sources import tables
 
 
@@ -102,7 +102,8 @@ def prior_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy and element accuracy of the prior as a skip probability,
     over labelled targets (masked) and over all ten horizons of every session
     with history, padding counted as not skipped (unmasked)."""
-    split = split_play_log(spark, data_dir)
+    columns = ["session_id", "session_position", "track_id_clean", "skip_2", "is_history", "has_history", "slot"]
+    split = materialize(split_play_log(spark, data_dir).select(*columns))
     prior = tables.read_track_prior(spark, data_dir)
     targets = with_prior(kept_targets(split), prior).select(
         "session_id", F.col("percent_total").alias("p"), F.col("skip_2").cast("int").alias("label")

@@ -51,7 +51,7 @@ def session_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session with history, vocabulary and value: how many history plays
     carry that cleaned category. Values outside the vocabulary are not counted."""
     vocab = vocabularies(spark, data_dir)
-    split = split_play_log(spark, data_dir).filter(F.col("is_history"))
+    history = clean_play_log(spark, data_dir).filter(sessions.is_history_expr())
     stacked = F.explode(
         F.array(
             *[
@@ -63,7 +63,7 @@ def session_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             ]
         )
     )
-    values = split.select("session_id", stacked.alias("_v")).select("session_id", "_v.vocabulary", "_v.value")
+    values = history.select("session_id", stacked.alias("_v")).select("session_id", "_v.vocabulary", "_v.value")
     return (
         values.filter(F.col("value").isNotNull())
         .groupBy("session_id", "vocabulary", "value")

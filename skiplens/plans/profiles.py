@@ -75,8 +75,8 @@ FROM clean WHERE track_id_clean IS NOT NULL GROUP BY track_id_clean
 
 def skip_rate_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip rate along the session, per position and half."""
-    split = split_play_log(spark, data_dir)
-    return split.groupBy("session_position", "is_history").agg(*_skip_counts()).select(
+    plays = clean_play_log(spark, data_dir).withColumn("is_history", sessions.is_history_expr())
+    return plays.groupBy("session_position", "is_history").agg(*_skip_counts()).select(
         "session_position", "is_history", F.col("n_plays").cast("long"), F.col("n_labelled").cast("long"), "skip_rate"
     )
 

@@ -15,17 +15,18 @@ from skiplens.sources import tables
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def approx_track_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per played track, its exact play count and a HyperLogLog++ estimate of
-    its distinct sessions (relative standard deviation ``rsd``).
+def approx_track_reach(spark: SparkSession, data_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """Per played track, its exact play count and a HyperLogLog estimate of
+    its distinct sessions from 2 ** ``lg_buckets`` buckets (standard error 0.8 %).
 
     The sketches merge map-side, so a hot track costs one small sketch per task
-    instead of a shuffle of its (track, session) pairs.
+    instead of a shuffle of its (track, session) pairs. A rare track's sketch is a
+    short list of hashes.
     """
     clean = clean_play_log(spark, data_dir).filter(F.col("track_id_clean").isNotNull())
     return clean.groupBy(F.col("track_id_clean").alias("track_id")).agg(
         F.count(F.lit(1)).cast("long").alias("n_plays"),
-        F.approx_count_distinct("session_id", rsd).cast("long").alias("approx_sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_buckets)).cast("long").alias("approx_sessions"),
     )
 
 

@@ -116,7 +116,7 @@ def read_vocabulary_text(spark: SparkSession, path: str, name: str) -> DataFrame
     ``line_no`` is the position of each line in its file, so each file is read
     whole; vocabulary files are a few dozen lines by design.
     """
-    lines = spark.read.option("wholetext", True).text(path)
+    lines = spark.read.text(path, wholetext=True)
     return lines.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "value")).select(
         F.lit(name).alias("vocabulary"), (F.col("pos") + 1).cast("int").alias("line_no"), "value"
     )
