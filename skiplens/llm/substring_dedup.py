@@ -6,10 +6,11 @@ blocks of the whole corpus: any repeated window holds one whole reference block
 its other occurrence. Only windows around such hits are compared over their full
 width, and the ones that touch or overlap join into maximal exact repeats.
 
-Documents travel once, dealt into chunks by their id. Hashes travel packed, a chunk's
-share of a hash bucket in one row, and answers return as one bit for each hash in the
-order in which it was sent. No pair of occurrences is ever built, so a passage in a
-third of all documents costs no more than other text of its length.
+Documents travel dealt into chunks by their id. A chunk sends each distinct hash once,
+however often it holds the run, so a passage in a third of all documents gives its bucket
+one entry a chunk. Hashes travel packed, a chunk's share of a bucket in one row, and
+answers return as one bit for each hash in the order in which it was sent. No pair of
+occurrences is ever built.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,12 +32,36 @@ RESULTS = ["n_words", "n_removed", "kept_text"]
 _CHUNK, _PACKED, _BITS = "__chunk", "__chunk int, bucket int, hashes binary, docs binary", "__chunk int, bucket int, step int, bits binary"
 
 
+class _Runs:
+    """Runs of words with equal ones put together, so that a chunk sends each text once.
+
+    ``begin`` holds their first words by hash and place. Those of the run ``hashes[i]`` are
+    ``edges[i]`` to ``edges[i + 1]``, and bucket ``b`` gets the runs ``dealt[b]`` to ``dealt[b + 1]``.
+    """
+
+    def __init__(self, begin: np.ndarray, hashes: np.ndarray, buckets: int):
+        order = np.argsort(hashes, kind="stable")
+        self.begin, hashes = begin[order], hashes[order]
+        self.edges = np.r_[np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0), len(hashes)]
+        self.hashes = hashes[self.edges[:-1]]
+        bucket = (self.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        self.dealt = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+
+    def marked(self, answers: dict[int, bytes]) -> np.ndarray:
+        """A flag for each of ``hashes``, from the bits that the buckets returned."""
+        flags = np.zeros(len(self.hashes), bool)
+        for bucket, bits in answers.items():
+            mine = flags[self.dealt[bucket] : self.dealt[bucket + 1]]
+            mine[:] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(mine))
+        return flags
+
+
 class _Chunk:
     """The documents of one chunk in order, with the hashes of all their words."""
 
     def __init__(self, docs: pa.Table, id_col: str, text_col: str, window: int, buckets: int):
         self.number = docs.column(_CHUNK)[0].as_py()
-        self.docs = docs.sort_by([(id_col, "ascending"), (text_col, "ascending")])
+        self.docs = docs.take(pc.sort_indices(docs, [(id_col, "ascending"), (text_col, "ascending")], null_placement="at_start"))
         self.text_col, self.window, self.block, self.buckets = text_col, window, window // 2, buckets
         hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for part in self.parts():
@@ -51,39 +77,27 @@ class _Chunk:
         for batch in self.docs.combine_chunks().to_batches():
             yield from slices(batch, self.text_col)
 
-    def blocks(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Starts and hashes of all runs of a block's length, and the runs of each bucket."""
-        begin, hashes = self.words.windows(self.hashes, self.block)
-        return begin, hashes, self.dealt(hashes)
+    def blocks(self) -> _Runs:
+        return _Runs(*self.words.windows(self.hashes, self.block), self.buckets)
 
-    def windows(self, anchored: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """As :meth:`blocks`, for the windows that hold a run which hit a reference block."""
-        begin, _, dealt = self.blocks()
+    def windows(self, anchored: dict[int, bytes]) -> _Runs:
+        """The windows that hold a run which hit a reference block."""
+        blocks = self.blocks()
         hit = np.zeros(len(self.hashes) + self.block + 1, np.int64)
-        for bucket, bits in anchored.items():
-            hit[begin[dealt[bucket]] + 1] = _unpacked(bits, len(dealt[bucket]))
+        hit[blocks.begin[np.repeat(blocks.marked(anchored), np.diff(blocks.edges))] + 1] = 1
         hits = np.cumsum(hit)
         last = np.repeat(self.words.first[1:], np.diff(self.words.first))
         at = np.arange(len(self.hashes))
         begin = np.flatnonzero((hits[at + self.block] > hits[at]) & (at + self.window <= last))
-        hashes = run_hashes(self.hashes, begin, begin + self.window)
-        return begin, hashes, self.dealt(hashes)
-
-    def dealt(self, hashes: np.ndarray) -> list[np.ndarray]:
-        bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(self.buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        return np.split(order, np.cumsum(np.bincount(bucket, minlength=self.buckets))[:-1])
+        return _Runs(begin, run_hashes(self.hashes, begin, begin + self.window), self.buckets)
 
-    def rows(self, dealt: list[np.ndarray], packed: Callable[[np.ndarray], tuple[bytes, bytes | None]]) -> pa.Table:
-        rows = [(self.number, bucket, *packed(runs)) for bucket, runs in enumerate(dealt) if len(runs)]
+    def rows(self, runs: _Runs, packed: Callable[[slice], tuple[bytes, bytes | None]]) -> pa.Table:
+        """One row for each bucket that holds runs of this chunk."""
+        rows = [(self.number, bucket, *packed(slice(a, b))) for bucket, (a, b) in enumerate(zip(runs.dealt[:-1], runs.dealt[1:])) if a < b]
         columns = list(zip(*rows)) or [()] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], names=[_CHUNK, "bucket", "hashes", "docs"])
 
 
-def _unpacked(bits: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count)
-
-
 def _answers(rows: pa.Table, step: int, flags: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """One bit for each hash of each row, in the order in which the row holds them."""
     bits = [np.packbits(x).tobytes() for x in np.split(flags, np.cumsum(sizes)[:-1])]
@@ -93,31 +107,42 @@ def _answers(rows: pa.Table, step: int, flags: np.ndarray, sizes: np.ndarray) ->
 def _find_anchors(rows: pa.Table) -> pa.Table:
     """Mark runs that a reference block elsewhere equals, and those blocks themselves.
 
-    The lowest bit of a sent hash tells whether the run is a reference block.
+    The two lowest bits of a sent hash tell whether the run is a reference block
+    somewhere in its chunk, and whether the chunk holds it more than once.
     """
     sent = [np.frombuffer(x, np.uint32) for x in rows.column("hashes").to_pylist()]
     runs = np.concatenate(sent)
     order = np.argsort(runs, kind="stable")
     runs = runs[order]
-    first = np.flatnonzero(np.r_[True, (runs[1:] >> 1) != (runs[:-1] >> 1)])
+    first = np.flatnonzero(np.r_[True, (runs[1:] >> 2) != (runs[:-1] >> 2)])
     sizes = np.diff(np.r_[first, len(runs)])
-    hit = (sizes > 1) & (np.maximum.reduceat(runs & 1, first) == 1)
+    marks = np.bitwise_or.reduceat(runs & 3, first)
+    hit = (marks & 1 == 1) & ((sizes > 1) | (marks & 2 == 2))
     flags = np.zeros(len(runs), bool)
     flags[order] = np.repeat(hit, sizes)
     return _answers(rows, 0, flags, np.array([len(x) for x in sent]))
 
 
 def _find_repeats(rows: pa.Table) -> pa.Table:
-    """Mark every window but the first of each text: the smallest id's earliest."""
+    """Mark the windows of every chunk but the one with the smallest id that holds them."""
     sent = [np.frombuffer(x, np.uint64) for x in rows.column("hashes").to_pylist()]
     hashes = np.concatenate(sent)
-    docs = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in rows.column("docs").to_pylist()])
+    docs = np.concatenate([_from_planes(x) for x in rows.column("docs").to_pylist()])
     order = np.lexsort((docs, hashes))
     flags = np.zeros(len(hashes), bool)
     flags[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
     return _answers(rows, 1, flags, np.array([len(x) for x in sent]))
 
 
+def _to_planes(ids: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the equal upper bytes of ids compress well."""
+    return ids.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0]
+
+
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut every word that lies in a run of ``window`` words which also starts earlier.
 
@@ -144,9 +169,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     def send_blocks(table: pa.Table) -> pa.Table:
         c = chunk(table)
-        begin, hashes, runs = c.blocks()
-        reference = (begin - np.repeat(c.words.first[:-1], np.diff(c.words.first))[begin]) % c.block == 0
-        short = ((hashes >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE)) | reference.astype(np.uint32)
+        runs = c.blocks()
+        if not len(runs.hashes):
+            return c.rows(runs, lambda i: (b"", None))
+        reference = (runs.begin - np.repeat(c.words.first[:-1], np.diff(c.words.first))[runs.begin]) % c.block == 0
+        marks = np.logical_or.reduceat(reference, runs.edges[:-1]) + np.uint32(2) * (np.diff(runs.edges) > 1)
+        short = (runs.hashes.astype(np.uint32) & np.uint32(0xFFFFFFFC)) | marks.astype(np.uint32)
         return c.rows(runs, lambda i: (short[i].tobytes(), None))
 
     def bits_of(answers: pa.Table, step: int) -> dict[int, bytes]:
@@ -156,20 +184,20 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         if not table.num_rows:
             return pa.table({n: pa.array([], t) for n, t in ((_CHUNK, pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()))})
         c = chunk(table)
-        begin, hashes, runs = c.windows(bits_of(answers, 0))
-        docs_of = c.ids[c.words.owner()[begin]]
-        return c.rows(runs, lambda i: (hashes[i].tobytes(), np.diff(docs_of[i], prepend=np.int64(0)).tobytes()))
+        runs = c.windows(bits_of(answers, 0))
+        # The documents are in order, so the first place of a window has the chunk's smallest id.
+        docs_of = c.ids[c.words.owner()[runs.begin[runs.edges[:-1]]]]
+        return c.rows(runs, lambda i: (runs.hashes[i].tobytes(), _to_planes(docs_of[i])))
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({f.name: pa.array([], table.schema.field(f.name).type if f.name in names else pa.int64() if f.name != "kept_text" else pa.string()) for f in schema})
         c = chunk(table)
-        begin, _, runs = c.windows(bits_of(answers, 0))
-        edge = np.zeros(len(c.hashes) + 1, np.int64)
-        for bucket, bits in bits_of(answers, 1).items():
-            repeated = begin[runs[bucket]][_unpacked(bits, len(runs[bucket])).astype(bool)]
-            np.add.at(edge, repeated, 1)
-            np.add.at(edge, repeated + window, -1)
+        runs = c.windows(bits_of(answers, 0))
+        repeated = np.ones(len(runs.begin), bool)
+        repeated[runs.edges[:-1]] = runs.marked(bits_of(answers, 1))
+        begin = runs.begin[repeated]
+        edge = np.bincount(begin, minlength=len(c.hashes) + 1) - np.bincount(begin + window, minlength=len(c.hashes) + 1)
         kept = np.cumsum(edge[:-1]) == 0
         texts, done = [], 0
         for part in c.parts():
