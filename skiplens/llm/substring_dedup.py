@@ -125,7 +125,7 @@ def _find_anchors(rows: pa.Table) -> pa.Table:
 
 def _find_repeats(rows: pa.Table) -> pa.Table:
     """Mark the windows of every chunk but the one with the smallest id that holds them."""
-    sent = [np.frombuffer(x, np.uint64) for x in rows.column("hashes").to_pylist()]
+    sent = [np.cumsum(_from_planes(x)) for x in rows.column("hashes").to_pylist()]
     hashes = np.concatenate(sent)
     docs = np.concatenate([_from_planes(x) for x in rows.column("docs").to_pylist()])
     order = np.lexsort((docs, hashes))
@@ -134,9 +134,9 @@ def _find_repeats(rows: pa.Table) -> pa.Table:
     return _answers(rows, 1, flags, np.array([len(x) for x in sent]))
 
 
-def _to_planes(ids: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on: the equal upper bytes of ids compress well."""
-    return ids.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _to_planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the equal upper bytes of small numbers compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _from_planes(data: bytes) -> np.ndarray:
@@ -187,7 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         runs = c.windows(bits_of(answers, 0))
         # The documents are in order, so the first place of a window has the chunk's smallest id.
         docs_of = c.ids[c.words.owner()[runs.begin[runs.edges[:-1]]]]
-        return c.rows(runs, lambda i: (runs.hashes[i].tobytes(), _to_planes(docs_of[i])))
+        return c.rows(runs, lambda i: (_to_planes(np.diff(runs.hashes[i], prepend=np.uint64(0))), _to_planes(docs_of[i])))
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
