@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skiplens.plans import profiles, scoring
+from skiplens.plans import grading, profiles, scoring
 from skiplens.sources import tables
 
 from .conftest import normalized
@@ -80,3 +80,24 @@ def test_ordered_sessions_are_one_file_per_shard(spark, small_dir, tmp_path):
         (path,) = glob.glob(os.path.join(folder, "part-*"))
         seq = [r["seq"] for r in spark.read.parquet(path).coalesce(1).collect()]
         assert seq == list(range(1, len(seq) + 1))
+
+
+def test_finishing_a_run_writes_what_it_owes_once(spark, small_dir, tmp_path):
+    want = scoring.finish_scoring_run(spark, small_dir).collect()
+    assert normalized(scoring.finish_scoring_run(spark, small_dir, str(tmp_path)).collect()) == normalized(want)
+    assert want and scoring.finish_scoring_run(spark, small_dir, str(tmp_path)).count() == 0
+    written = glob.glob(f"{tmp_path}/finish_scoring_run/answers/shard=*/blend=*/part-*")
+    assert len(written) == len({(r["shard"], r["blend"]) for r in want})
+
+
+def test_grading_pairs_lines_and_rejects_unequal_files(spark, tmp_path):
+    """Made-up answer files: shard 1 matches, 2 lacks a line, 3 has a short line."""
+    files = {"truth": {1: "101\n0\n", 2: "1\n1\n", 3: "11\n"}, "guess": {1: "100\n0\n", 2: "1\n", 3: "1\n"}}
+    for name, shards in files.items():
+        for shard, text in shards.items():
+            folder = tmp_path / name / f"shard={shard}"
+            folder.mkdir(parents=True)
+            (folder / "part-0.txt").write_text(text)
+    grade = lambda guess: {r[0]: tuple(r)[1:] for r in grading.grade_files(spark, f"{tmp_path}/truth", f"{tmp_path}/{guess}").collect()}
+    assert grade("guess") == {1: (2, pytest.approx((2 / 3 + 1) / 2), 1.0, 0), 2: (2, None, None, 1), 3: (1, None, None, 1)}
+    assert grade("truth") == {1: (2, 1.0, 1.0, 0), 2: (2, 1.0, 1.0, 0), 3: (1, 1.0, 1.0, 0)}
