@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skiplens.llm.storage import stored
 
+# Grants nothing by itself and stands in many licences too, so any other match goes before it.
+RESERVATION = "All rights reserved"
 # Opening words of common licences and of the notices that refer to them.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -33,6 +35,7 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("proprietary", "All rights reserved. No part may be reproduced or distributed without prior written permission"),
+    ("proprietary", RESERVATION),
 ]
 NOTICE = r"(?i)licen[cs]e|copyright|\ball rights reserved\b|\bpublic domain\b|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
@@ -53,7 +56,10 @@ def _weights(passages: DataFrame, rarity: DataFrame, unseen: Column) -> DataFram
 
 
 def name_passages(files: DataFrame, passages: DataFrame, text_col: str, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
-    """``passage``, ``license`` and ``cosine`` of the distinct passages like a template."""
+    """``passage``, ``license`` and ``cosine`` of the distinct passages like a template.
+
+    ``specific`` is false where only the bare reservation of all rights is like the passage.
+    """
     spark = files.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "key long, license string, passage string")
     vocabulary = sorted({w for _, text in templates for w in text.lower().replace(",", " ").replace("-", " ").replace("/", " ").split()} | {w.rstrip(".") for _, text in templates for w in text.lower().split()})
@@ -66,10 +72,12 @@ def name_passages(files: DataFrame, passages: DataFrame, text_col: str, template
     found = passages.select("passage").distinct().withColumn("key", F.xxhash64("passage"))
     ours, theirs = _weights(found, rarity, unseen), _weights(known, rarity, unseen)
     scores = ours.join(theirs.select(F.col("key").alias("template"), "word", F.col("w").alias("v")), "word").groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
+    close = scores.withColumn("cosine", F.round("cosine", 9)).filter(F.col("cosine") >= least)
+    bare = [i for i, (_, text) in enumerate(templates) if text == RESERVATION]
     # Of equally close templates the earlier one counts.
-    best = scores.groupBy("key").agg(F.max(F.struct(F.round("cosine", 9).alias("cosine"), (-F.col("template")).alias("rank"))).alias("best")).filter(F.col("best.cosine") >= least)
+    best = close.groupBy("key").agg(F.max(F.struct((~F.col("template").isin(bare)).alias("specific"), "cosine", (-F.col("template")).alias("rank"))).alias("best"))
     named = best.join(known.select((-F.col("key")).alias("rank"), "license"), F.col("best.rank") == F.col("rank"))
-    return found.join(named, "key").select("passage", "license", F.col("best.cosine").alias("cosine"))
+    return found.join(named, "key").select("passage", "license", "best.cosine", "best.specific")
 
 
 def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
@@ -79,7 +87,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     closest one names the file's licence if its cosine reaches ``least``, and ``found_in``
     is then the file's own path. Otherwise the licence comes from the nearest directory
     above that holds a licence file (``LICENSE``, ``COPYING``, ``NOTICE``), and ``found_in``
-    is that directory, empty for the root. All three are null if there is none.
+    is that directory, empty for the root. All three are null if there is none. A bare
+    "All rights reserved" makes a file proprietary unless another notice in it names a licence.
 
     Columns of these names are replaced. A null text has no notice; a null path has no
     directory. Of several licence files in a directory the closest match counts, then the
@@ -92,7 +101,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     # A file is told apart by its path and text, so that repeated or missing paths do no harm.
     key = lambda path, text: F.xxhash64(F.coalesce(path, F.lit("")), path.isNull(), text)
-    best = F.max(F.struct("cosine", "license"))
+    best = F.max(F.struct("specific", "cosine", "license"))
     own = stored(noted.join(named, "passage").groupBy(key(F.col("__path"), F.col("__text")).alias("__key")).agg(best.alias("own"), F.first("__path").alias("__path")))
     folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
     name = F.regexp_extract("__path", "([^/]*)$", 1)

@@ -62,6 +62,16 @@ def test_licences_from_notices_and_directories(spark):
     assert license_scan.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_reserved_rights_are_not_licensed_from_above(spark):
+    bsd = "Copyright Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    rows = [("a/LICENSE", "Released under the MIT License"), ("a/NOTICE", "All rights reserved."), ("a/closed.py", "x = 1\nAll rights reserved."), ("a/open.py", bsd), ("a/plain.py", "x = 1")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: (r.license, r.found_in) for r in found} == {
+        "a/LICENSE": ("MIT", "a/LICENSE"), "a/NOTICE": ("proprietary", "a/NOTICE"), "a/closed.py": ("proprietary", "a/closed.py"),
+        "a/open.py": ("BSD-3-Clause", "a/open.py"), "a/plain.py": ("MIT", "a"),
+    }
+
+
 @pytest.mark.parametrize("rows", [(1024, 4096), (7, 30)])
 def test_vector_search_equals_brute_force(spark, monkeypatch, rows):
     monkeypatch.setattr(vector_search, "QUERY_ROWS", rows[0])
