@@ -62,14 +62,15 @@ def name_passages(files: DataFrame, passages: DataFrame, text_col: str, template
     """
     spark = files.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "key long, license string, passage string")
-    vocabulary = sorted({w for _, text in templates for w in text.lower().replace(",", " ").replace("-", " ").replace("/", " ").split()} | {w.rstrip(".") for _, text in templates for w in text.lower().split()})
-    # How many files hold each word of the templates, counted over whole texts.
-    held = files.select(F.explode(F.array_intersect(_words(text_col), F.array(*map(F.lit, vocabulary)))).alias("word")).groupBy("word").count()
+    found = stored(passages.select("passage").distinct().withColumn("key", F.xxhash64("passage")))
+    # How many files hold each word of the passages and templates, counted over whole texts.
+    vocabulary = stored(found.select("passage").union(known.select("passage")).select(F.explode(_words("passage")).alias("word")).distinct())
+    held = files.select(F.explode(F.array_distinct(_words(text_col))).alias("word")).groupBy("word").count().join(vocabulary, "word", "left_semi")
     total = files.count()
     rarity = stored(held.select("word", (F.log((1.0 + total) / (1 + F.col("count"))) + 1).alias("rarity")))
+    # Only words of templates can be in no file.
     unseen = F.lit(1.0) + F.log(F.lit(1.0 + total))
 
-    found = passages.select("passage").distinct().withColumn("key", F.xxhash64("passage"))
     ours, theirs = _weights(found, rarity, unseen), _weights(known, rarity, unseen)
     scores = ours.join(theirs.select(F.col("key").alias("template"), "word", F.col("w").alias("v")), "word").groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("cosine"))
     close = scores.withColumn("cosine", F.round("cosine", 9)).filter(F.col("cosine") >= least)

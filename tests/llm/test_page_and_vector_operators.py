@@ -72,6 +72,14 @@ def test_reserved_rights_are_not_licensed_from_above(spark):
     }
 
 
+def test_common_words_around_a_licence_weigh_little_in_any_number_of_files(spark):
+    notice = "This file is released under the MIT License"
+    for count in (30, 3000):
+        files = spark.range(count).select(F.col("id").cast("string").alias("path"), F.when(F.col("id") % 3 == 0, notice).otherwise("this file is under the desk").alias("text"))
+        found = license_scan.scan_licenses(files).groupBy("license").count().collect()
+        assert {r.license: r["count"] for r in found} == {"MIT": count // 3, None: count - count // 3}
+
+
 @pytest.mark.parametrize("rows", [(1024, 4096), (7, 30)])
 def test_vector_search_equals_brute_force(spark, monkeypatch, rows):
     monkeypatch.setattr(vector_search, "QUERY_ROWS", rows[0])
