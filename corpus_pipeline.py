@@ -26,12 +26,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with near-equal fingerprints keep the one with the smallest id.
 
-    Rows that repeat this id keep one as well; a group without any id keeps one row.
+    A missing id counts as the largest. Different texts with the same id, or without one,
+    stay apart unless their fingerprints are close; of equal rows one stays.
     """
-    groups = near_duplicates(docs)
-    kept = stored(groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id"])
+    # The text's hash tells rows apart that share an id or have none.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
+    kept = stored(groups.select("component_id.*").distinct())
+    rows = docs.withColumn("text_hash", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_hash"] == kept["text_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
