@@ -12,8 +12,8 @@ with a loser tree. The files, read in order, hold every address's history in ord
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -62,8 +62,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of one archive, compressed or not."""
-    data = zlib.decompress(content, wbits=47) if content[:2] == b"\x1f\x8b" else content
+    """Headers and block of each record of one archive, compressed as a whole, by record or not at all."""
+    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -27,6 +28,12 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert web_archive.capture_index(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_archives_compressed_by_record_are_read_whole():
+    records = [f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode() for block in ("one", "", "three")]
+    for content in (b"".join(map(gzip.compress, records)), gzip.compress(b"".join(records)), b"".join(records)):
+        assert [block for _, block in web_archive.read_records(content)] == [b"one", b"", b"three"]
+
+
 def test_loser_tree_merges_any_number_of_runs():
     pick = random.Random(4)
     for count in range(9):
