@@ -30,61 +30,79 @@ from skiplens.llm.words import WHITESPACE, buffers, mix, slices, split_words
 from skiplens.operators.ordering import numbered_within
 
 LONGEST = 4
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 SAMPLES_A_RANGE = 64
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _SEPARATOR = WHITESPACE | _BREAK
+_HALF = np.uint64(32)
 _COUNTS = "key binary, lang string, word string, n long"
 
 
 class _Text:
-    """Hashed words of some texts, with the place where each one's piece ends.
+    """Hashed words of some texts as numbers, with the place where each one's piece ends.
 
-    A word's label depends on its language too, so languages never mix. ``names`` holds
-    language and word for each of the sorted ``labels``.
+    A word's label depends on its language too, so languages never mix. Word ``i`` of the
+    sorted ``labels`` has the number ``i + 1``, and ``names`` holds its language and bytes.
     """
 
     def __init__(self, parts: list[pa.RecordBatch]):
-        hashes, last, known, names, done = [], [], [], [], 0
+        numbers, last, known, names, done = [], [], [], [], 0
         for part in parts:
             words = split_words(pc.ascii_lower(part.column("text")), _SEPARATOR)
             langs = pc.dictionary_encode(part.column("lang"))
-            of = langs.indices.to_numpy()[words.owner()]
-            lang_names = langs.dictionary.to_pylist()
+            owner, lang_names = words.owner(), langs.dictionary.to_pylist()
             salt = np.array([_language_label(x) for x in lang_names], np.uint64)
+            of = langs.indices.to_numpy()[owner]
             label = np.maximum(mix(words.hashes() ^ salt[of]), 1) if len(of) else np.zeros(0, np.uint64)
             # A word is the last of its piece if a break or another text follows.
             breaks = np.r_[0, np.cumsum(_BREAK[words.data], dtype=np.int32)]
             ends = np.ones(len(label), bool)
-            ends[:-1] = (breaks[words.starts[1:]] != breaks[words.ends[:-1]]) | np.diff(words.owner()).astype(bool)
+            ends[:-1] = (breaks[words.starts[1:]] != breaks[words.ends[:-1]]) | (owner[1:] != owner[:-1])
             stops = np.flatnonzero(ends)
-            hashes.append(label)
-            last.append(done + stops[np.searchsorted(stops, np.arange(len(label)))] if len(label) else stops)
+            last.append(done + np.repeat(stops, np.diff(stops, prepend=-1)))
             done += len(label)
-            new, first = np.unique(label, return_index=True)
-            data = words.data.tobytes()
+            new, first, number = np.unique(label, return_index=True, return_inverse=True)
             known.append(new)
+            numbers.append(number)
+            data = words.data.tobytes()
             names += [(lang_names[i], data[a:b]) for i, a, b in zip(of[first].tolist(), words.starts[first].tolist(), words.ends[first].tolist())]
-        self.words, self.last = np.concatenate(hashes), np.concatenate(last)
-        self.labels, first = np.unique(np.concatenate(known), return_index=True)
+        self.last = np.concatenate(last)
+        self.labels, first, place = np.unique(np.concatenate(known), return_index=True, return_inverse=True)
+        places = np.split(place, np.cumsum([len(x) for x in known])[:-1])
+        self.words = np.concatenate([place[number] + 1 for place, number in zip(places, numbers)])
         self.names = [names[i] for i in first]
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct runs of up to four words in order, as rows of labels, and their counts.
+        """Distinct runs of up to four words in order, as pairs of packed numbers, and their counts.
 
-        Label 0 stands where a run has ended.
+        Number 0 stands where a run has ended.
         """
-        number = np.r_[np.searchsorted(self.labels, self.words) + 1, np.zeros(LONGEST, np.int64)].astype(np.uint64)
-        at = np.arange(len(self.words))
-        nth = [np.where(at + k <= self.last, number[k : k + len(at)], 0).astype(np.uint64) for k in range(LONGEST)]
-        front, back = nth[0] << np.uint64(32) | nth[1], nth[2] << np.uint64(32) | nth[3]
+        n = len(self.words)
+        number = np.r_[self.words, np.zeros(LONGEST, np.int64)].astype(np.uint64)
+        left = self.last - np.arange(n)
+        nth = lambda k: np.where(left >= k, number[k : k + n], np.uint64(0))
+        front, back = nth(0) << _HALF | nth(1), nth(2) << _HALF | nth(3)
         order = np.lexsort((back, front))
         front, back = front[order], back[order]
-        first = np.flatnonzero(np.r_[True, (front[1:] != front[:-1]) | (back[1:] != back[:-1])][: len(at)])
-        low, labels = np.uint64(0xFFFFFFFF), np.r_[np.uint64(0), self.labels]
-        rows = np.stack([labels[x] for x in (front[first] >> np.uint64(32), front[first] & low, back[first] >> np.uint64(32), back[first] & low)], axis=1)
-        return rows, np.diff(np.r_[first, len(at)])
+        first = np.flatnonzero(np.r_[True, (front[1:] != front[:-1]) | (back[1:] != back[:-1])][:n])
+        return np.column_stack([front[first], back[first]]), np.diff(np.r_[first, n])
+
+    def places(self, runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How many of the runs come before each of the bounds, which are rows of labels."""
+        at = np.searchsorted(self.labels, bounds)
+        known = np.r_[self.labels, np.uint64(0)][at] == bounds
+        # Behind a label that doesn't occur here, any run that begins so far is later.
+        same = np.logical_and.accumulate(known, axis=1)
+        before = np.column_stack([np.ones(len(bounds), bool), same[:, :-1]])
+        number = np.where(before & (bounds > 0), at + 1, 0).astype(np.uint64)
+        edges = np.column_stack([number[:, 0] << _HALF | number[:, 1], number[:, 2] << _HALF | number[:, 3]])
+        return np.searchsorted(_sortable(runs), _sortable(edges))
+
+
+def _sortable(pairs: np.ndarray) -> np.ndarray:
+    """Pairs of numbers as byte strings that sort like them."""
+    return np.ascontiguousarray(pairs.astype(">u8")).view("S16")[:, 0] if len(pairs) else np.zeros(0, "S16")
 
 
 def _language_label(lang: str) -> int:
@@ -96,41 +114,47 @@ def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(int(count.sum())) + np.repeat(first - (np.cumsum(count) - count), count)
 
 
+def _small(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 class CountAutomaton:
-    """Reads up to four labels; an arc's weight is the count of the labels read so far.
+    """Reads up to four words; an arc's weight is the count of the words read so far.
 
-    ``levels[k]`` has the states after ``k`` labels: how many arcs each has and, arc by arc,
-    label, weight and the number of the state that it leads to.
+    ``levels[k]`` has the states after ``k`` words: how many arcs each has and, arc by arc,
+    the word's place in ``labels``, the weight and the number of the state that it leads to.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        self.levels = levels
+    def __init__(self, labels: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
+        self.labels, self.levels = labels, levels
 
     @classmethod
-    def of_sorted(cls, runs: np.ndarray, counts: np.ndarray) -> CountAutomaton:
+    def of_sorted(cls, runs: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> CountAutomaton:
         """Build the automaton of distinct sorted runs, from their last words to the first."""
+        runs = np.ascontiguousarray(runs).view(np.uint32)[:, [1, 0, 3, 2]]
         total = np.r_[0, np.cumsum(counts)]
-        changed = np.zeros(runs.shape, bool)
-        changed[1:] = runs[1:] != runs[:-1]
-        new = np.logical_or.accumulate(changed, axis=1)
-        new[:1] = True
+        new = np.ones(runs.shape, bool)
+        new[1:] = np.logical_or.accumulate(runs[1:] != runs[:-1], axis=1)
         levels, state = [], np.zeros(len(runs), np.int64)
         for k in reversed(range(LONGEST)):
             begin = np.flatnonzero(new[:, k])
             weight = total[np.r_[begin[1:], len(runs)]] - total[begin]
             real = runs[begin, k] != 0
             begin, weight = begin[real], weight[real]
-            label, target = runs[begin, k], state[begin]
+            word, target = runs[begin, k], state[begin]
             above = np.cumsum(new[:, k - 1]) - 1 if k else np.zeros(len(runs), np.int64)
             arcs = np.bincount(above[begin], minlength=int(above[-1]) + 1)
             first = np.cumsum(arcs) - arcs
             # States with the same arcs become one.
-            signs = np.r_[np.uint64(0), np.cumsum(mix(label ^ mix(weight.astype(np.uint64) << np.uint64(32) ^ target.astype(np.uint64))))]
+            signs = np.r_[np.uint64(0), np.cumsum(mix(word + mix(weight.astype(np.uint64) << _HALF | target.astype(np.uint64))))]
             _, kept, number = np.unique(signs[first + arcs] - signs[first], return_index=True, return_inverse=True)
             at = _spread(first[kept], arcs[kept])
-            levels.append((arcs[kept].astype(np.int32), label[at], weight[at].astype(np.int32), target[at].astype(np.int32)))
+            levels.append((arcs[kept], word[at], weight[at], target[at]))
             state = number[above]
-        return cls(levels[::-1])
+        used, place = np.unique(np.concatenate([level[1] for level in levels]), return_inverse=True)
+        places = np.split(place, np.cumsum([len(level[1]) for level in levels])[:-1])
+        levels = [tuple(map(_small, (arcs, place, weight, target))) for (arcs, _, weight, target), place in zip(levels, places)]
+        return cls(labels[used - 1], levels[::-1])
 
 
 def united(automata: list[CountAutomaton], least: int, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -141,31 +165,31 @@ def united(automata: list[CountAutomaton], least: int, bounds: np.ndarray) -> It
     """
     state, group = np.arange(len(automata)), np.zeros(len(automata), np.int64)
     paths = np.zeros((1, 0), np.uint64)
+    labels = np.concatenate([a.labels for a in automata])
+    offsets = np.cumsum([0, *(len(a.labels) for a in automata)])[:-1]
     for k in range(LONGEST):
         levels = [a.levels[k] for a in automata]
-        arcs, label, weight, target = (np.concatenate(x) for x in zip(*levels))
-        if k + 1 < LONGEST:
-            states = np.array([len(a.levels[k + 1][0]) for a in automata])
-            target = target + np.repeat(np.cumsum(states) - states, [len(x[1]) for x in levels])
+        arcs = np.concatenate([level[0] for level in levels]).astype(np.int64)
         at = _spread((np.cumsum(arcs) - arcs)[state], arcs[state])
         group = np.repeat(group, arcs[state])
-        order = np.lexsort((label[at], group))
-        at, group = at[order], group[order]
-        first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (label[at[1:]] != label[at[:-1]])][: len(at)])
+        label = labels[np.concatenate([level[1] + offset for level, offset in zip(levels, offsets)])[at]]
+        order = np.lexsort((label, group))
+        at, group, label = at[order], group[order], label[order]
+        first = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (label[1:] != label[:-1])][: len(at)])
         if not len(first):
             return
-        counts = np.add.reduceat(weight[at].astype(np.int64), first)
-        paths = np.column_stack([paths[group[first]], label[at[first]]])
-        shared = (paths[:, None, :] == bounds[None, :, : k + 1]).all(axis=2).any(axis=1)
-        kept = (counts >= least) | shared
-        yield paths[kept], counts[kept], at[first[kept]]
-        number = np.repeat(np.where(kept, np.cumsum(kept) - 1, -1), np.diff(np.r_[first, len(at)]))
-        paths, state, group = paths[kept], target[at][number >= 0], number[number >= 0]
-
-
-def _keys(rows: np.ndarray) -> np.ndarray:
-    """Rows of labels as byte strings that sort like them."""
-    return np.ascontiguousarray(rows.astype(">u8")).view(f"S{8 * rows.shape[1]}")[:, 0] if len(rows) else np.zeros(0, "S1")
+        counts = np.add.reduceat(np.concatenate([level[2] for level in levels])[at].astype(np.int64), first)
+        kept = counts >= least
+        for bound in bounds:
+            kept |= (paths == bound[:k]).all(axis=1)[group[first]] & (label[first] == bound[k])
+        paths = np.column_stack([paths[group[first[kept]]], label[first[kept]]])
+        yield paths, counts[kept], at[first[kept]]
+        if k + 1 < LONGEST:
+            states = np.cumsum([0, *(len(a.levels[k + 1][0]) for a in automata)])
+            target = np.concatenate([level[3] + offset for level, offset in zip(levels, states)])
+            size = np.diff(np.r_[first, len(at)])
+            group = np.repeat(np.arange(int(kept.sum())), size[kept])
+            state = target[at[np.repeat(kept, size)]]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Text]:
@@ -183,17 +207,17 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Text]:
 
 def _cut_by_range(bounds: np.ndarray) -> Callable:
     """Turn texts into one automaton for each shard and range of beginnings."""
-    edges = _keys(bounds)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _shards(batches):
             runs, counts = text.runs()
-            at = np.r_[0, np.searchsorted(_keys(runs), edges), len(runs)]
+            at = np.r_[0, text.places(runs, bounds), len(runs)]
             for number in np.flatnonzero(np.diff(at)):
                 mine = slice(at[number], at[number + 1])
-                automaton = CountAutomaton.of_sorted(runs[mine], counts[mine])
-                names = [text.names[i] for i in np.searchsorted(text.labels, automaton.levels[0][1])]
-                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([pickle.dumps((automaton.levels, names))], pa.binary())], names=["range", "automaton"])
+                automaton = CountAutomaton.of_sorted(runs[mine], counts[mine], text.labels)
+                begins = automaton.labels[automaton.levels[0][1]]
+                names = [text.names[i] for i in np.searchsorted(text.labels, begins)]
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([pickle.dumps((automaton.labels, automaton.levels, names))], pa.binary())], names=["range", "automaton"])
 
     return cut
 
@@ -202,8 +226,8 @@ def _unite_range(bounds: np.ndarray, least: int) -> Callable:
     def unite(rows: pa.Table) -> pa.Table:
         number = rows.column("range")[0].as_py()
         read = [pickle.loads(x.as_py()) for x in rows.column("automaton")]
-        automata = [CountAutomaton(levels) for levels, _ in read]
-        names = [name for _, part in read for name in part]
+        automata = [CountAutomaton(labels, levels) for labels, levels, _ in read]
+        names = [name for *_, part in read for name in part]
         totals: dict[str, int] = {}
         for (lang, _), n in zip(names, np.concatenate([a.levels[0][2] for a in automata]).tolist()):
             totals[lang] = totals.get(lang, 0) + n
@@ -232,7 +256,8 @@ def _probes(step: int) -> Callable:
             texts = [data[a : min(a + 100, offsets[d + 1])].tobytes().decode("utf-8", "ignore") for a, d in zip(at, doc)]
             if texts:
                 found = _Text([pa.record_batch([batch.column("lang").take(pa.array(doc)), pa.array(texts)], names=["lang", "text"])])
-                yield pa.record_batch([pa.array([row.tobytes() for row in found.runs()[0].astype(">u8")], pa.binary())], names=["key"])
+                runs = found.runs()[0].view(np.uint32)[:, [1, 0, 3, 2]]
+                yield pa.record_batch([pa.array([row.tobytes() for row in np.r_[np.uint64(0), found.labels][runs].astype(">u8")], pa.binary())], names=["key"])
 
     return probe
 
