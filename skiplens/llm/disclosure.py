@@ -227,6 +227,6 @@ def document_disclosures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts, places and a digest of the personal data in each of ``documents``."""
     found = private_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -60,7 +61,14 @@ def test_terms_that_only_stand_beside_an_entity_are_private(spark):
 
 
 def test_given_documents(spark, odd_dir):
-    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
-    want = sorted(((r.doc_id, [list(s) for s in plain(r.text or "")]) for r in docs.collect()), key=str)
-    found = sorted(((r.doc_id, [list(s) for s in r.spans if s.kind != "term"]) for r in disclosure.private_spans(docs).collect()), key=str)
-    assert found == want
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
+    want = []
+    for r in docs:
+        spans = plain(r.text or "")
+        written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = [sum(s[0] == kind for s in spans) for kind in disclosure.KINDS]
+        want.append((r.doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written))
+    rows = disclosure.document_disclosures(spark, odd_dir).collect()
+    assert any(r.spans for r in rows)
+    found = [(*r[:6], ",".join(s for s in r.spans.split(",") if not s.startswith("term"))) for r in rows]
+    assert sorted(found, key=str) == sorted(want, key=str)
