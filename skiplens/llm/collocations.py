@@ -31,7 +31,7 @@ from skiplens.operators.ordering import numbered_within
 
 LONGEST = 4
 SHARD_BYTES = 4 << 20
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 SAMPLES_A_RANGE = 64
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _SEPARATOR = WHITESPACE | _BREAK
@@ -225,7 +225,7 @@ def _cut_by_range(bounds: np.ndarray) -> Callable:
 def _unite_range(bounds: np.ndarray, least: int) -> Callable:
     def unite(rows: pa.Table) -> pa.Table:
         number = rows.column("range")[0].as_py()
-        read = [pickle.loads(x.as_py()) for x in rows.column("automaton")]
+        read = [pickle.loads(x.as_buffer()) for x in rows.column("automaton")]
         automata = [CountAutomaton(labels, levels) for labels, levels, _ in read]
         names = [name for *_, part in read for name in part]
         totals: dict[str, int] = {}
@@ -268,7 +268,7 @@ def _range_bounds(docs: DataFrame, range_bytes: int) -> np.ndarray:
     probes = stored(docs.mapInArrow(_probes(max(1, range_bytes // SAMPLES_A_RANGE)), "key binary"))
     every = max(1, probes.count() // ranges)
     placed = numbered_within(probes.withColumn("all", F.lit(0)), "all", ["key"], "place")
-    # One run for each range is all that the driver and every task hold: 32 bytes for 16 MB of text.
+    # One run for each range is all that the driver and every task hold: 32 bytes for 8 MB of text.
     keys = placed.filter((F.col("place") % every == 0) & F.lit(ranges > 1)).select("key").distinct().collect()
     return np.array([np.frombuffer(key, ">u8") for key in sorted(bytes(r.key) for r in keys)], np.uint64).reshape(-1, LONGEST)
 
