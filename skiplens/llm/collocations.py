@@ -30,7 +30,7 @@ from skiplens.llm.words import WHITESPACE, buffers, mix, slices, split_words
 from skiplens.operators.ordering import numbered_within
 
 LONGEST = 4
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 RANGE_BYTES = 8 << 20
 SAMPLES_A_RANGE = 64
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
@@ -192,6 +192,15 @@ def united(automata: list[CountAutomaton], least: int, bounds: np.ndarray) -> It
             state = target[at[np.repeat(kept, size)]]
 
 
+def _planes(labels: np.ndarray) -> np.ndarray:
+    """All first bytes, then all second ones and so on: the upper bytes of sorted numbers compress well."""
+    return np.ascontiguousarray(labels.view(np.uint8).reshape(-1, 8).T)
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view(np.uint64)[:, 0]
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Text]:
     waiting, size = [], 0
     for batch in batches:
@@ -216,8 +225,9 @@ def _cut_by_range(bounds: np.ndarray) -> Callable:
                 mine = slice(at[number], at[number + 1])
                 automaton = CountAutomaton.of_sorted(runs[mine], counts[mine], text.labels)
                 begins = automaton.labels[automaton.levels[0][1]]
-                names = [text.names[i] for i in np.searchsorted(text.labels, begins)]
-                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([pickle.dumps((automaton.labels, automaton.levels, names))], pa.binary())], names=["range", "automaton"])
+                langs, words = zip(*(text.names[i] for i in np.searchsorted(text.labels, begins)))
+                names = " ".join(langs), b" ".join(words)
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([pickle.dumps((_planes(automaton.labels), automaton.levels, names))], pa.binary())], names=["range", "automaton"])
 
     return cut
 
@@ -226,8 +236,8 @@ def _unite_range(bounds: np.ndarray, least: int) -> Callable:
     def unite(rows: pa.Table) -> pa.Table:
         number = rows.column("range")[0].as_py()
         read = [pickle.loads(x.as_buffer()) for x in rows.column("automaton")]
-        automata = [CountAutomaton(labels, levels) for labels, levels, _ in read]
-        names = [name for *_, part in read for name in part]
+        automata = [CountAutomaton(_from_planes(labels), levels) for labels, levels, _ in read]
+        names = [name for *_, (langs, words) in read for name in zip(langs.split(" "), words.split(b" "))]
         totals: dict[str, int] = {}
         for (lang, _), n in zip(names, np.concatenate([a.levels[0][2] for a in automata]).tolist()):
             totals[lang] = totals.get(lang, 0) + n
