@@ -8,7 +8,11 @@ job reads headed CSV files from ``<name>.csv``, one file or a folder of shards.
 
 from __future__ import annotations
 
+import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +50,7 @@ def table_path(data_dir: str, name: str, kind: str = "parquet") -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[tuple[str, str]]) -> DataFrame:
     kind = table_format(spark)
     path = table_path(data_dir, name, kind)
-    raw = read_headed_csv(spark, path) if kind == "csv" else spark.read.parquet(path)
-    return select_typed(raw, columns, name)
+    return read_headed_csv(spark, path, columns, name) if kind == "csv" else select_typed(spark.read.parquet(path), columns, name)
 
 
 def read_play_log(spark: SparkSession, data_dir: str, name: str = "play_log") -> DataFrame:
@@ -86,38 +89,84 @@ def read_journal(spark: SparkSession, data_dir: str, name: str = "finished_shard
 # --- delimited text -------------------------------------------------------------
 
 
-def read_headed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headed CSV files with every column as text.
+# What stands for a missing value while a file is parsed, so that a quoted empty text stays a text.
+_NO_VALUE = "\x00missing\x00"
 
-    A partial CSV schema would bind by position, so the header decides, and
-    :func:`select_typed` picks and casts the columns by name.
+
+def _headers(spark: SparkSession, paths: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``paths`` by the column names in their first line.
+
+    Only first lines are read, one small job for each file and several at a time.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        line = spark.read.text(file).first()
+        return tuple(next(csv.reader([line.value.lstrip("\ufeff")]), ())) if line else ()
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, names in sorted(zip(files, pool.map(header, files))):
+            found.setdefault(names, []).append(file)
+    return found
 
 
-def read_session_csv(spark: SparkSession, paths: str | list[str], columns=S.PLAY_COLUMNS) -> DataFrame:
-    """Headed CSV shards of the session log, with the file name as ``source_file``."""
-    raw = read_headed_csv(spark, paths).withColumn("source_file", F.col("_metadata.file_name"))
-    return select_typed(raw, [*columns, ("source_file", "string")], "session csv")
+def read_headed_csv(spark: SparkSession, paths: str | list[str], columns: list[tuple[str, str]], table: str = "csv") -> DataFrame:
+    """Headed CSV files as one table of ``columns``, found by name in each file's own header.
+
+    Text comes back as it was written: a quoted value may hold commas, doubled quotes,
+    line breaks and outer blanks. Nothing between two commas is null, two quotes are an
+    empty text. Other columns are ignored, and files may order theirs differently.
+    ``source_file`` among the columns gives the name of each row's file. A file without a
+    needed column is refused, one without any line has no rows. A file is parsed by one
+    task, as a quoted line break can't be told from the end of a row in its middle.
+    """
+    parts = []
+    for names, files in _headers(spark, paths).items():
+        if not names:
+            continue
+        # Columns are bound by place within one header, so repeated names do no harm.
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        reader = spark.read.schema(schema).options(header=True, multiLine=True, quote='"', escape='"', nullValue=_NO_VALUE)
+        places = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names)))} | {"source_file": F.col("_metadata.file_name")}
+        wanted = [name for name, _ in columns if name in places]
+        parts.append(select_typed(reader.csv(files).select(*[places[n].alias(n) for n in wanted]), columns, table))
+    empty = spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in columns))
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
+def read_session_csv(spark: SparkSession, paths: str | list[str], columns=S.PLAY_COLUMNS, shard_pattern: str | None = None) -> DataFrame:
+    """Headed CSV shards of the session log, with the file name as ``source_file``.
+
+    With ``shard_pattern`` the log has no shard column: the pattern's first group,
+    matched in each file's name, is the shard.
+    """
+    stored = [c for c in columns if not shard_pattern or c[0] != "shard"]
+    plays = read_headed_csv(spark, paths, [*stored, ("source_file", "string")], "session csv")
+    if shard_pattern:
+        plays = plays.withColumn("shard", F.regexp_extract("source_file", shard_pattern, 1).cast("int"))
+    return plays.select(*[name for name, _ in columns], "source_file")
 
 
 def read_item_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Catalogue files as headed CSV; several overlapping files read as one table."""
-    return select_typed(read_headed_csv(spark, paths), S.CATALOG_COLUMNS, "catalogue csv")
+    return read_headed_csv(spark, paths, S.CATALOG_COLUMNS, "catalogue csv")
 
 
 def read_prior_csv(spark: SparkSession, path: str) -> DataFrame:
-    return select_typed(read_headed_csv(spark, path), S.PRIOR_COLUMNS, "prior csv")
+    return read_headed_csv(spark, path, S.PRIOR_COLUMNS, "prior csv")
 
 
 def read_vocabulary_text(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A headerless one-value-per-line vocabulary file as ``(vocabulary, line_no, value)``.
 
-    ``line_no`` is the position of each line in its file, so each file is read
-    whole; vocabulary files are a few dozen lines by design.
+    Blank lines count, but a line break at the end of the file ends its last line and
+    begins no further one. ``line_no`` is the position of each line in its file, so each
+    file is read whole; vocabulary files are a few dozen lines by design.
     """
-    lines = spark.read.text(path, wholetext=True)
-    return lines.select(F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "value")).select(
+    whole = spark.read.text(path, wholetext=True).filter("value != ''")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), "\r?\n")
+    return whole.select(F.posexplode(lines).alias("pos", "value")).select(
         F.lit(name).alias("vocabulary"), (F.col("pos") + 1).cast("int").alias("line_no"), "value"
     )
 

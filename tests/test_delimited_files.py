@@ -19,7 +19,7 @@ def csv_dir(spark, small_dir, tmp_path_factory):
         # Columns in another order, and blanks around categories kept.
         rows = rows.select(*reversed(rows.columns))
         writer = rows.write.option("header", True)
-        writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(folder / f"{name}.csv"))
+        writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"').csv(str(folder / f"{name}.csv"))
     return str(folder)
 
 
@@ -47,8 +47,24 @@ def test_text_readers_read_what_the_parquet_readers_read(spark, small_dir, csv_d
     ]
     for got, want in same:
         assert got.dtypes == want.dtypes
-        # CSV can't tell an empty text from a missing one.
-        assert normalized(got.collect()) == normalized(want.replace("", None).collect())
+        assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_text_survives_quotes_breaks_and_other_headers(spark, tmp_path):
+    # Made-up values with everything that a careless reader trips over.
+    (tmp_path / "a_7.csv").write_text('x,name,n\n9,"a ""quoted"", b",1\n,"two\nlines\r\n",\n9," é\t",3\n', newline="")
+    (tmp_path / "b_12.csv").write_text('n,"name",name\r\n4,"",other\r\n5,,\r\n-6,back\\slash,z\r\n5,,\r\n', newline="")
+    (tmp_path / "c_1.csv").write_text("")
+    columns = [("name", "string"), ("n", "int"), ("source_file", "string")]
+    got = tables.read_headed_csv(spark, str(tmp_path), columns)
+    want = [('a "quoted", b', 1), ("two\nlines\r\n", None), (" é\t", 3), ("", 4), (None, 5), ("back\\slash", -6), (None, 5)]
+    assert sorted(((r.name, r.n) for r in got.collect()), key=repr) == sorted(want, key=repr)
+    assert {r.source_file for r in got.collect()} == {"a_7.csv", "b_12.csv"}
+    with pytest.raises(tables.MissingColumnsError, match="shard"):
+        tables.read_headed_csv(spark, str(tmp_path), [*columns, ("shard", "int")])
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "d_1.csv").write_text("")
+    assert tables.read_headed_csv(spark, str(tmp_path / "none"), columns).count() == 0
 
 
 def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
@@ -57,9 +73,10 @@ def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
         tables.read_prior_csv(spark, str(tmp_path / "prior.csv"))
 
 
-def test_vocabulary_lines_keep_their_numbers(spark, tmp_path):
+@pytest.mark.parametrize("end", ["", "\n", "\r\n"])
+def test_vocabulary_lines_keep_their_numbers(spark, tmp_path, end):
     path = tmp_path / "context.txt"
-    path.write_text("radio\r\ncharts\n\nradio")
+    path.write_text("radio\r\ncharts\n\nradio" + end)
     got = tables.read_vocabulary_text(spark, str(path), "context_type")
     assert [tuple(r) for r in got.orderBy("line_no").collect()] == [
         ("context_type", 1, "radio"),
