@@ -50,15 +50,8 @@ def evaluate_prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_summary(per_session)
 
 
-_PRIOR_TARGETS_CTE = (
-    SPLIT_CTE
-    + """, targets AS (
-  SELECT s.session_id, s.slot, s.skip_2, p.percent_total,
-         CASE WHEN s.skip_2 IS NOT NULL AND p.percent_total IS NOT NULL
-              THEN CAST(CAST(s.skip_2 AS INT) = CAST(p.percent_total >= 0.5 AS INT) AS INT) END AS correct
-  FROM split s LEFT JOIN track_prior p ON s.track_id_clean = p.track_id
-  WHERE NOT s.is_history AND s.has_history AND s.slot BETWEEN 1 AND 10
-), ranked AS (
+# Accuracy of each session from judged ``targets``.
+_PER_SESSION_SQL = """, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY slot) AS i,
          sum(correct) OVER (PARTITION BY session_id ORDER BY slot ROWS UNBOUNDED PRECEDING) AS running
   FROM targets
@@ -70,6 +63,17 @@ _PRIOR_TARGETS_CTE = (
          bool_and(correct IS NOT NULL) AS complete
   FROM ranked GROUP BY session_id
 )"""
+
+_PRIOR_TARGETS_CTE = (
+    SPLIT_CTE
+    + """, targets AS (
+  SELECT s.session_id, s.slot, s.skip_2, p.percent_total,
+         CASE WHEN s.skip_2 IS NOT NULL AND p.percent_total IS NOT NULL
+              THEN CAST(CAST(s.skip_2 AS INT) = CAST(p.percent_total >= 0.5 AS INT) AS INT) END AS correct
+  FROM split s LEFT JOIN track_prior p ON s.track_id_clean = p.track_id
+  WHERE NOT s.is_history AND s.has_history AND s.slot BETWEEN 1 AND 10
+)"""
+    + _PER_SESSION_SQL
 )
 
 EVALUATE_PRIOR_BASELINE_SQL = f"""
@@ -248,3 +252,92 @@ WITH t AS (
 SELECT t.session_id, t.session_position, t.track_id_clean, p.percent_total
 FROM t LEFT JOIN track_prior p ON t.track_id_clean = p.track_id
 """
+
+
+def earlier_rates(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Skip rates of tracks from the shards below each wanted one.
+
+    ``labelled`` holds plays with ``track``, ``shard`` and 0/1 ``skipped``, ``wanted`` pairs of
+    ``track`` and ``shard``. Adds ``rate``, or null for a track without an earlier play, and
+    ``usual``, the rate of all earlier plays. Running totals go over a track's shards, of which
+    there are few, never over its plays.
+    """
+    per_shard = labelled.groupBy("track", "shard").agg(F.sum("skipped").alias("k"), F.count("*").alias("n"))
+    asked = wanted.select("track", "shard").distinct().withColumn("asked", F.lit(True))
+    before = lambda *by: Window.partitionBy(*by).orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    tracks = per_shard.join(asked, ["track", "shard"], "full").withColumn(
+        "rate", F.try_divide(F.sum("k").over(before("track")), F.sum("n").over(before("track")))
+    )
+    totals = per_shard.groupBy("shard").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
+    shards = totals.join(asked.select("shard").distinct(), "shard", "full").withColumn(
+        "usual", F.try_divide(F.sum("k").over(before()), F.sum("n").over(before()))
+    )
+    return tracks.filter("asked").select("track", "shard", "rate").join(shards.select("shard", "usual"), "shard")
+
+
+def backtest_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log shard by shard: how well do skip rates from earlier shards alone predict?
+
+    Each shard's sessions, a session counting in its lowest shard, are judged as in
+    :func:`evaluate_prior_baseline`, with a track's skip rate over all earlier shards as its
+    prior. A track without earlier plays, or without an id, takes the rate of all earlier
+    plays. One row per shard with a judged session; the first shard has nothing to go by.
+    """
+    split = split_play_log(spark, data_dir)
+    # Targets without an id ask for a track that no labelled play has; such plays count for the usual rate only.
+    known = F.concat(F.lit("="), "track_id_clean")
+    track = F.coalesce(known, F.lit("none"))
+    home = split.groupBy("session_id").agg(F.min("shard").alias("home"))
+    targets = kept_targets(split).join(home, "session_id").select("session_id", "slot", "skip_2", track.alias("track"), F.col("home").alias("shard"))
+    labelled = split.filter("skip_2 is not null").select(known.alias("track"), "shard", F.col("skip_2").cast("int").alias("skipped"))
+    rates = materialize(earlier_rates(labelled, targets))
+    scored = targets.join(rates, ["track", "shard"])
+    prior = F.coalesce("rate", "usual")
+    judged = F.col("skip_2").isNotNull() & prior.isNotNull()
+    scored = materialize(scored.withColumn("correct", F.when(judged, is_correct("skip_2", threshold(prior)))))
+    per_session = evaluation.session_accuracy(scored)
+    new = scored.groupBy("session_id").agg(F.max("shard").alias("shard"), F.count(F.when(F.col("rate").isNull(), 1)).alias("n_new"))
+    kept = per_session.filter("complete").join(new, "session_id")
+    return kept.groupBy("shard").agg(
+        F.count("*").alias("n_sessions"), F.sum("n_targets").alias("n_targets"), F.sum("n_new").alias("n_new_track_targets"),
+        F.avg("average_accuracy").alias("mean_average_accuracy"), F.avg(F.col("first_correct").cast("double")).alias("first_prediction_accuracy"),
+    )
+
+
+BACKTEST_PRIOR_SQL = (
+    f"""
+WITH {SPLIT_CTE}, home AS (
+  SELECT session_id, min(shard) AS home FROM split GROUP BY session_id
+), labelled AS (
+  SELECT track_id_clean, shard, sum(CAST(skip_2 AS INT)) AS k, count(*) AS n
+  FROM split WHERE skip_2 IS NOT NULL GROUP BY track_id_clean, shard
+), usual AS (
+  SELECT h.home, sum(l.k) / sum(l.n) AS usual
+  FROM (SELECT DISTINCT home FROM home) h JOIN labelled l ON l.shard < h.home GROUP BY h.home
+), wanted AS (
+  SELECT s.session_id, s.slot, s.skip_2, s.track_id_clean, h.home
+  FROM split s JOIN home h USING (session_id)
+  WHERE NOT s.is_history AND s.has_history AND s.slot BETWEEN 1 AND 10
+), rates AS (
+  SELECT w.track_id_clean, w.home, sum(l.k) / sum(l.n) AS rate
+  FROM (SELECT DISTINCT track_id_clean, home FROM wanted) w
+  JOIN labelled l ON l.track_id_clean = w.track_id_clean AND l.shard < w.home
+  GROUP BY w.track_id_clean, w.home
+), targets AS (
+  SELECT w.session_id, w.slot, w.home, r.rate,
+         CASE WHEN w.skip_2 IS NOT NULL AND u.usual IS NOT NULL
+              THEN CAST(CAST(w.skip_2 AS INT) = CAST(coalesce(r.rate, u.usual) >= 0.5 AS INT) AS INT) END AS correct
+  FROM wanted w LEFT JOIN rates r ON r.track_id_clean = w.track_id_clean AND r.home = w.home
+  LEFT JOIN usual u ON u.home = w.home
+)"""
+    + _PER_SESSION_SQL
+    + """
+SELECT t.home AS shard, count(*) AS n_sessions, CAST(sum(n_targets) AS BIGINT) AS n_targets,
+       CAST(sum(n_new) AS BIGINT) AS n_new_track_targets, avg(average_accuracy) AS mean_average_accuracy,
+       avg(CAST(first_correct AS DOUBLE)) AS first_prediction_accuracy
+FROM per_session JOIN (
+  SELECT session_id, home, count(*) FILTER (rate IS NULL) AS n_new FROM targets GROUP BY session_id, home
+) t USING (session_id)
+WHERE complete GROUP BY t.home
+"""
+)
