@@ -3,7 +3,8 @@
 Spaced seeds find candidates: a mask picks six words of a run of eight and ignores the
 others, so a replaced word spoils only the seeds that look at it. The hashes of the
 benchmark's seeds join those of every document; around each match the two texts are
-laid side by side and compared word by word.
+laid side by side and compared word by word. Items too short for these masks get their own,
+over the whole item.
 
 The benchmark is read in blocks of a bounded number of words. Each block goes to every
 task and the documents are searched where they lie, without a shuffle.
@@ -11,6 +12,7 @@ task and the documents are searched where they lie, without a shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,24 +46,60 @@ def seeds(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(begin, len(MASKS)), np.concatenate(found)
 
 
+def words_needed(size: int) -> int:
+    """How many words of a run of ``size`` must be equal; all of them if a seed is longer."""
+    return size if size < _SPAN else math.ceil(round(LEAST_SHARE * size, 9))
+
+
+def short_masks(size: int) -> list[range]:
+    """Masks over a whole item of ``size`` words. They share no word, and there is one more
+    of them than words may be replaced, so one always fits."""
+    parts = size - words_needed(size) + 1
+    return [range(part, size, parts) for part in range(parts)]
+
+
+def short_seeds(words: Words, hashes: np.ndarray, size: int, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the seeds of :func:`short_masks`, at every run of ``size``
+    words inside one text or only where it is the ``whole`` text."""
+    begin, end = words.first[:-1], words.first[1:]
+    if whole:
+        begin = begin[end - begin == size]
+    else:
+        begin = np.flatnonzero(np.arange(len(hashes)) + size <= np.repeat(end, end - begin))
+    found = []
+    for mask in short_masks(size):
+        factors = np.random.default_rng((size, mask.start)).integers(0, 1 << 63, len(mask), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        keys = np.zeros(len(begin), np.uint64)
+        for place, factor in zip(mask, factors):
+            keys += hashes[begin + place] * factor
+        found.append(keys)
+    return np.tile(begin, len(found)), np.concatenate(found)
+
+
 class BenchmarkBlock:
     """Some benchmark texts with an index of their seeds."""
 
     def __init__(self, ids: list, texts: list[str]):
         words = split_words(pa.array(texts, pa.string()), PUNCTUATION, lower=True)
         self.ids, self.first, self.hashes, self.owner = ids, words.first, words.hashes(), words.owner()
-        places, keys = seeds(words, self.hashes)
+        sizes = np.diff(words.first)
+        self.short = np.unique(sizes[(sizes > 0) & (sizes < LEAST_WORDS)]).tolist()
+        places, keys = self._seeds(words, self.hashes, whole=True)
         order = np.argsort(keys, kind="stable")
         self.places, self.lookup = places[order], Lookup(keys)
         self.edges = np.searchsorted(keys[order], self.lookup.keys, side="left"), np.searchsorted(keys[order], self.lookup.keys, side="right")
 
+    def _seeds(self, words: Words, hashes: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+        every = [seeds(words, hashes), *(short_seeds(words, hashes, size, whole) for size in self.short)]
+        return np.concatenate([places for places, _ in every]), np.concatenate([keys for _, keys in every])
+
     def leaks(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """Text number, item number, first word, end and equal words of each leak.
 
         An item counts once for each text, where most of its words are equal.
         """
         hashes, owner = words.hashes(), words.owner()
-        begin, keys = seeds(words, hashes)
+        begin, keys = self._seeds(words, hashes, whole=False)
         at, number = self.lookup.find(keys)
         lined_up = {
             (int(owner[start]), int(self.owner[place]), int(start - place))
@@ -75,7 +113,7 @@ class BenchmarkBlock:
             equal = self.hashes[low:high] == hashes[low + shift : high + shift]
             least = min(LEAST_WORDS, int(self.first[item + 1] - self.first[item]))
             sums = np.r_[0, np.cumsum(equal)]
-            close = np.flatnonzero(sums[least:] - sums[: len(sums) - least] >= LEAST_SHARE * least) if len(equal) >= least else []
+            close = np.flatnonzero(sums[least:] - sums[: len(sums) - least] >= words_needed(least)) if len(equal) >= least else []
             if len(close):
                 start, end = int(close[0]), int(close[-1]) + least
                 place = int(low + shift - words.first[text])
@@ -85,15 +123,12 @@ class BenchmarkBlock:
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", block_words: int = BLOCK_WORDS) -> Iterator[BenchmarkBlock]:
-    """The distinct benchmark texts, about ``block_words`` words at a time.
-
-    Texts with fewer words than a seed spans are left out.
-    """
+    """The distinct benchmark texts with words, about ``block_words`` words at a time."""
     ids, texts, words = [], [], 0
     items = benchmark.filter(F.col(text_col).isNotNull()).groupBy(F.col(text_col).alias("text")).agg(F.min(item_col).alias("item"))
     for text, item in items.toLocalIterator():
         count = len(split_words(pa.array([text]), PUNCTUATION).starts)
-        if count < _SPAN:
+        if not count:
             continue
         if words and words + count > block_words:
             yield BenchmarkBlock(ids, texts)
@@ -113,9 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     count. Returns ``id_col``, ``item_col``, the span ``first_word`` to ``end_word``
     in the document and the number of ``equal_words`` in it.
 
-    Null and empty texts hold nothing. Items under eight words are too short to tell a
-    leak from chance and take no part; of equal items the one with the smallest id
-    counts. Repeated rows each report their leaks. Empty tables give an empty result.
+    Null and empty texts hold nothing, and items without words are held by none. Items
+    under eight words must stand in a document word for word, so leave out those that are
+    common phrases. Of equal items the one with the smallest id counts. Repeated rows each report their leaks. Empty tables give an empty result.
     """
     rows = docs.select(id_col, text_col)
     item_type = benchmark.schema[item_col].dataType

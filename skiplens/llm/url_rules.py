@@ -1,9 +1,10 @@
 """Allow or block web addresses by a rule list, and by what its verdicts have in common.
 
 A rule names a host and the beginning of a path. Addresses that no rule fits are judged
-by association rules: frequent-pattern mining over the addresses that the list does
-judge finds combinations of host parts, path parts and query keys that nearly always
-end in a block. Rules with too little support or confidence are dropped.
+by association rules: frequent-pattern mining over all addresses finds combinations of
+host parts, path parts and query keys that the list nearly always blocks. Addresses it
+doesn't judge count against a rule. Rules with too little support or confidence are dropped.
+Parts that always occur together are mined as one, as no rule can tell them apart.
 
 Matching works from an inverted index. Each mined rule is listed under one of its parts,
 every distinct set of address parts looks up its own parts there, and a rule applies if
@@ -16,7 +17,7 @@ import string
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skiplens.llm.storage import stored
@@ -65,10 +66,27 @@ def url_parts(url: str, host: str, path: str) -> Column:
     return F.array_sort(F.array_distinct(F.concat(domains, folders, F.coalesce(keys, F.array().cast("array<string>")))))
 
 
-def mine_rules(judged: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Combinations of ``parts`` that lead to a block: ``parts``, ``confidence``, ``support``."""
-    items = judged.select(F.when(F.col("verdict") == "block", F.concat("parts", F.array(F.lit(_BLOCKED)))).otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
+def frequent_items(rows: DataFrame, support: float) -> DataFrame:
+    """Every distinct set of ``__parts`` that has frequent ones, with these as ``items``.
+
+    Parts that occur in exactly the same sets are one item, named after the first of them.
+    """
+    sets = stored(rows.groupBy("__parts").agg(F.count("*").alias("n")))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    parts = sets.select("__parts", "n", F.explode("__parts").alias("part"))
+    where = F.struct(F.bit_xor(F.xxhash64("__parts")), F.bit_xor(F.xxhash64(F.lit("again"), "__parts")))
+    frequent = parts.groupBy("part").agg(F.sum("n").alias("n"), where.alias("where")).filter(F.col("n") >= support * total)
+    named = frequent.select("part", F.min("part").over(Window.partitionBy("where")).alias("item"))
+    # At most as many rows as an address has parts on average, divided by the support.
+    return parts.join(F.broadcast(named), "part").groupBy("__parts").agg(F.collect_set("item").alias("items"))
+
+
+def mine_rules(rows: DataFrame, support: float, confidence: float) -> DataFrame:
+    """Combinations of ``items`` that lead to a block: ``needs``, ``confidence``, ``support``."""
+    none = F.array().cast("array<string>")
+    listed = F.when(F.col("verdict") == "block", F.array(F.lit(_BLOCKED))).otherwise(none)
+    baskets = rows.select(F.concat(F.coalesce("items", none), listed).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     return model.associationRules.filter(F.col("consequent")[0] == _BLOCKED).select(F.col("antecedent").alias("needs"), "confidence", "support")
 
 
@@ -85,12 +103,12 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] = RULES, support: float =
     rows = pages.drop(*RESULTS).withColumn("host", host).withColumn("path", path)
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     rows = rows.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("__parts", url_parts(url_col, "host", "path"))
-    mined = stored(mine_rules(rows.filter("verdict is not null").select("verdict", F.col("__parts").alias("parts")), support, confidence))
-    open_sets = rows.filter("verdict is null").select("__parts").distinct()
-    index = mined.select("needs", F.element_at("needs", 1).alias("part"))
+    sets = stored(frequent_items(rows, support))
+    mined = stored(mine_rules(rows.select("verdict", "__parts").join(sets, "__parts", "left"), support, confidence))
+    index = mined.select("needs", F.element_at("needs", 1).alias("item"))
     blocked = stored(
-        open_sets.withColumn("part", F.explode("__parts")).join(index, "part")
-        .filter(F.size(F.array_except("needs", "__parts")) == 0).select("__parts").distinct().withColumn("__mined", F.lit("block"))
+        sets.withColumn("item", F.explode("items")).join(index, "item")
+        .filter(F.size(F.array_except("needs", "items")) == 0).select("__parts").distinct().withColumn("__mined", F.lit("block"))
     )
     return rows.join(blocked, "__parts", "left").withColumn("verdict", F.coalesce("verdict", "__mined", F.lit("allow"))).drop("__parts", "__mined")
 

@@ -54,6 +54,14 @@ def test_rule_list_and_mined_rules(spark):
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_parts_that_occur_together_are_mined_as_one(spark):
+    keys = "&".join(f"k{i}=1" for i in range(30))
+    rows = [(i, f"http://s{i}.net/{'es' if i % 2 else 'shop'}/{i}?{keys}") for i in range(300)]
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
+    # Half of these addresses are on the list, which says nothing about the others.
+    assert all((r.rule, r.verdict) == (("net/es/", "block") if r.page_id % 2 else (None, "allow")) for r in found)
+
+
 def test_licences_from_notices_and_directories(spark):
     rows = [
         ("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
