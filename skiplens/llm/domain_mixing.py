@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ from skiplens.llm.storage import stored
 from skiplens.llm.words import slices, split_words
 
 TRAINING_ROWS = 2000
+# Documents to learn a domain from that the common sample misses.
+RARE_ROWS = 20
 STEPS = 20
 RESULTS = ["tokens", "domain_shares", "rate"]
 # Shares of the tokens that each language is to have in the mixture.
@@ -76,13 +78,21 @@ def fit_rates(shared: DataFrame, targets: np.ndarray, most_steps: int = STEPS, c
     return steps
 
 
+def rare_sample(docs: DataFrame, domains: list, domain_col: str, text_col: str) -> pa.Table:
+    """``text`` and ``label`` of at most ``RARE_ROWS`` documents of each of the ``domains``."""
+    rows = docs.select(F.col(text_col).alias("text"), F.col(domain_col).alias("label")).filter(F.col("label").isin(domains) & (F.col("text") != ""))
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
+    return rows.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= RARE_ROWS).orderBy("label", "n").select("text", "label").toArrow()
+
+
 def mix_domains(docs: DataFrame, targets: dict[str, float], domain_col: str = "lang", most_rows: int = TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add the rate at which to draw each document, so that domains reach their targets.
 
     ``targets`` gives each domain its share of all tokens; the shares are scaled to sum
     to 1, and the mixture keeps the total number of tokens. Domains that no labelled
     document has are left out, and domains without a target get 0. The classifier learns
-    from at most ``most_rows`` documents whose ``domain_col`` isn't null.
+    from at most ``most_rows`` documents whose ``domain_col`` isn't null, and from up to
+    ``RARE_ROWS`` of each domain with a target that these miss.
 
     Returns the columns of ``docs`` with ``tokens``, ``domain_shares`` (in the order of
     the sorted domain names) and ``rate``; columns of these names are replaced. Null and
@@ -91,7 +101,12 @@ def mix_domains(docs: DataFrame, targets: dict[str, float], domain_col: str = "l
     """
     docs = docs.drop(*RESULTS)
     sample = training_sample(docs, docs.select(id_col, domain_col), domain_col, most_rows, id_col, text_col)
-    model = fit(sample.column("text").combine_chunks(), sample.column("label").to_pylist(), epochs=4)
+    texts, labels = (sample.column(name).to_pylist() for name in ("text", "label"))
+    missed = sorted(domain for domain, share in targets.items() if share > 0 and domain not in set(labels))
+    if missed:
+        rare = rare_sample(docs, missed, domain_col, text_col)
+        texts, labels = texts + rare.column("text").to_pylist(), labels + rare.column("label").to_pylist()
+    model = fit(pa.array(texts, pa.string()), labels, epochs=4)
     wanted = np.array([targets.get(domain, 0.0) for domain in model.classes], float)
     shared = stored(with_domain_shares(docs, model, text_col))
     steps = fit_rates(shared, wanted / wanted.sum()) if wanted.sum() > 0 else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -158,6 +159,40 @@ def test_swaps_keep_neutral_mentions_of_a_group_from_scoring():
     assert toxicity.swapped("Muslim women") == ["jewish men", "hindu men", "buddhist men", "atheist men", "christian men"]
 
 
+def test_short_benchmark_items_equal_a_search_over_all_places(spark):
+    # Made-up items of 1 to 12 words, put into documents with up to three words replaced.
+    rng = random.Random(8)
+    items = [words(600 + size, size) for size in range(1, 13)]
+    texts = []
+    for n in range(240):
+        inside = list(items[n % 12])
+        for place in rng.sample(range(len(inside)), min(len(inside), n // 12 % 4)):
+            inside[place] = "zzz"
+        texts.append(words(700 + n, rng.randrange(4)) + inside + words(1000 + n, rng.randrange(4)))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] + [(99, " ... ")], "item_id long, text string")
+
+    def holds(text, item):
+        most = max((sum(a == b for a, b in zip(item, text[at:])) for at in range(len(text) - len(item) + 1)), default=0)
+        return most == len(item) or (len(item) >= 8 and 5 * most >= 4 * len(item))
+
+    wanted = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if holds(text, item)}
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and len(found) == len(wanted) > 60
+
+
+def test_a_domain_that_the_sample_misses_keeps_its_target(spark):
+    alphabet = {"aa": "abcd", "bb": "wxyz"}
+    # The common sample leaves these ids out.
+    rare = [i for i in range(300) if zlib.crc32(str(i).encode()) % 5 == 0][:20]
+    rows = [(i, " ".join("".join(random.Random(i * 99 + j).choices(alphabet[d], k=4)) for j in range(50)), d) for i in range(300) for d in ["bb" if i in rare else "aa"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    found = domain_mixing.mix_domains(docs, {"aa": 0.9, "bb": 0.1}, "domain", most_rows=150).collect()
+    tokens, shares, rates = (np.array([r[n] for r in found], float) for n in ("tokens", "domain_shares", "rate"))
+    assert np.allclose((tokens * rates) @ shares / tokens.sum(), [0.9, 0.1], atol=1e-4)
+    assert {r.doc_id for r in found if r.domain_shares[1] > 0.5} == set(rare)
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     alphabet = {"aa": "abcd", "bb": "wxyz"}
     rows = [(i, " ".join("".join(random.Random(i * 99 + j).choices(alphabet[d], k=4)) for j in range(50)), d) for i in range(200) for d in ["aa" if i % 5 else "bb"]]
