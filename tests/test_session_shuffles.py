@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skiplens import schema as S
 from skiplens.operators import cleaning, sessions
+from skiplens.plans.evaluation import backtest_prior
 
 
 def _plays(spark, rows):
@@ -30,3 +31,12 @@ def test_copies_between_different_rows_of_a_position(spark):
     found = sorted((r["session_id"], r["session_position"], r["context_type"] or "", r["reason"] or "") for r in flagged)
     conflict = cleaning.REASON_CONFLICT
     assert found == [("a", 1, "x", conflict), ("a", 1, "y", conflict), ("a", 2, "", conflict), ("b", 1, "", "")]
+
+
+def test_backtest_saves_no_plays_on_the_way(spark, tmp_path):
+    rows = [(f"s{shard}", p, 2, None) for shard in (1, 2) for p in (1, 2)]
+    plays = _plays(spark, rows).withColumn("shard", F.substring("session_id", 2, 1).cast("int"))
+    plays.withColumn("track_id_clean", F.lit("t")).withColumn("skip_2", F.lit(True)).write.parquet(f"{tmp_path}/play_log.parquet")
+    report = backtest_prior(spark, str(tmp_path))
+    assert report.inputFiles()  # it reads the log itself, not a saved copy
+    assert [tuple(r) for r in report.collect()] == [(2, 1, 1, 0, 1.0, 1.0)]
