@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from skiplens import schema as S
-from skiplens.operators import cleaning, sessions
+from skiplens.operators import cleaning, features, sessions
 from skiplens.plans.evaluation import backtest_prior
 
 
@@ -40,3 +40,12 @@ def test_backtest_saves_no_plays_on_the_way(spark, tmp_path):
     report = backtest_prior(spark, str(tmp_path))
     assert report.inputFiles()  # it reads the log itself, not a saved copy
     assert [tuple(r) for r in report.collect()] == [(2, 1, 1, 0, 1.0, 1.0)]
+
+
+def test_lag_arrays_are_built_where_the_session_is(spark):
+    split = sessions.split_halves(cleaning.clean_plays(_plays(spark, [("a", 1, 2, None), ("a", 2, 2, None), ("b", 1, 2, None)])))
+    targets = split.filter("not is_history").withColumn("percent_total", F.lit(0.5)).repartition("track_id_clean")
+    table = features.tree_table(split.filter("is_history"), targets, {})
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning")
+    assert {r["session_id"]: r["prior"][0] for r in table.collect()} == {"a": 0.5, "b": None}
