@@ -49,3 +49,12 @@ def test_lag_arrays_are_built_where_the_session_is(spark):
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning")
     assert {r["session_id"]: r["prior"][0] for r in table.collect()} == {"a": 0.5, "b": None}
+
+
+def test_tensor_channels_are_laid_out_after_the_shuffle(spark):
+    layout = features.SequenceLayout(vocab={}, ranges={}, channels=[("skip_2", "h"), ("percent_total", "t")])
+    plays = _plays(spark, [("a", 1, 2, None), ("a", 2, 2, None)]).withColumn("slot", F.lit(1)).withColumn("percent_total", F.lit(0.5))
+    tensors = features.sequence_table(plays.withColumn("is_history", sessions.is_history_expr()), layout)
+    plan = tensors._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning")
+    assert tensors.first()["tensor"][-1] == [0.0, 0.5]
