@@ -58,3 +58,26 @@ def test_tensor_channels_are_laid_out_after_the_shuffle(spark):
     plan = tensors._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning")
     assert tensors.first()["tensor"][-1] == [0.0, 0.5]
+
+
+def test_cleaning_moves_only_columns_that_are_used(spark, tmp_path):
+    _plays(spark, [("a", 1, 2, "x"), ("a", 1, 2, "X"), ("a", 2, 2, None)]).write.parquet(f"{tmp_path}/plays")
+    counts = cleaning.clean_plays(spark.read.parquet(f"{tmp_path}/plays")).groupBy("shard").count()
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    moved = next(line for line in plan.splitlines() if " AS _row#" in line).split("xxhash64(")[0]
+    assert "shard#" in moved and "track_id_clean#" not in moved and "context_type#" not in moved
+    assert [r["count"] for r in counts.collect()] == [2]
+
+
+def test_null_and_value_in_neighbouring_columns_differ(spark):
+    play = _plays(spark, [("a", 1, 1, None)])
+    plays = play.withColumn("skip_1", F.lit(True)).union(play.withColumn("skip_2", F.lit(True)))
+    assert {r["reason"] for r in cleaning.flag_invalid_sessions(plays).collect()} == {cleaning.REASON_CONFLICT}
+
+
+def test_many_plays_are_sorted_by_more_tasks(spark, monkeypatch):
+    plays = _plays(spark, [(str(i), 1, 1, None) for i in range(40)])
+    assert cleaning.sort_tasks(plays) is None
+    monkeypatch.setattr(cleaning, "PLAYS_PER_TASK", 2)
+    tasks = cleaning.sort_tasks(plays)
+    assert tasks == 20 and cleaning.clean_plays(plays, tasks).rdd.getNumPartitions() == 20
