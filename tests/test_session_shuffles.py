@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skiplens import schema as S
 from skiplens.operators import cleaning, features, sessions
 from skiplens.plans.evaluation import backtest_prior
+from skiplens.plans.quality import dirt_per_shard
 
 
 def _plays(spark, rows):
@@ -81,3 +82,16 @@ def test_many_plays_are_sorted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "PLAYS_PER_TASK", 2)
     tasks = cleaning.sort_tasks(plays)
     assert tasks == 20 and cleaning.clean_plays(plays, tasks).rdd.getNumPartitions() == 20
+
+
+def test_dirt_is_counted_in_two_moves_of_plays(spark):
+    rows = [("a", 1, 3, "x"), ("a", 1, 3, "x"), ("a", 1, 3, " X"), ("a", 2, 3, None), ("b", 1, 1, None)]
+    plays = _plays(spark, rows).withColumn("shard", F.lit(1)).withColumn("track_id_clean", F.lit("t"))
+    plays = plays.withColumn("date", F.when(F.col("session_id") == "b", F.lit("2018-07-14")).otherwise(F.lit("2018-07-15")).cast("date"))
+    report = dirt_per_shard(plays, spark.createDataFrame([("u",)], "track_id string"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(session_id", plan)) == 2
+    assert report.first().asDict() == {
+        "shard": 1, "n_rows": 5, "n_repeats": 1, "n_conflict_keys": 1, "n_bad_sessions": 0, "n_gap_sessions": 1,
+        "n_long_sessions": 0, "n_late_sessions": 1, "n_null_labels": 4, "n_unknown_track_plays": 4,
+    }
