@@ -10,6 +10,7 @@ from skiplens import schema as S
 from skiplens.operators import cleaning, features, sessions
 from skiplens.plans.evaluation import backtest_prior
 from skiplens.plans.quality import dirt_per_shard
+from skiplens.session import stored
 
 
 def _plays(spark, rows):
@@ -95,3 +96,11 @@ def test_dirt_is_counted_in_two_moves_of_plays(spark):
         "shard": 1, "n_rows": 5, "n_repeats": 1, "n_conflict_keys": 1, "n_bad_sessions": 0, "n_gap_sessions": 1,
         "n_long_sessions": 0, "n_late_sessions": 1, "n_null_labels": 4, "n_unknown_track_plays": 4,
     }
+
+
+def test_stored_feature_rows_take_a_small_part_of_their_memory(spark):
+    wide = spark.range(2000).select("id", F.array_repeat(F.lit(-1.0), 390).alias("history"))
+    kept = stored(wide)
+    files = spark.read.format("binaryFile").load(kept.inputFiles()).agg(F.sum("length")).first()[0]
+    assert files < 2000 * 390 * 8 / 50
+    assert sorted(r["id"] for r in kept.collect()) == list(range(2000))
