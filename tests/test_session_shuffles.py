@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from skiplens import schema as S
+from skiplens.models import trees as treem
 from skiplens.operators import cleaning, features, sessions
 from skiplens.plans.evaluation import backtest_prior
 from skiplens.plans.quality import dirt_per_shard
@@ -104,3 +105,20 @@ def test_stored_feature_rows_take_a_small_part_of_their_memory(spark):
     files = spark.read.format("binaryFile").load(kept.inputFiles()).agg(F.sum("length")).first()[0]
     assert files < 2000 * 390 * 8 / 50
     assert sorted(r["id"] for r in kept.collect()) == list(range(2000))
+
+
+def test_only_sessions_near_the_wanted_shards_are_judged(spark):
+    plays = _plays(spark, [("a", 1, 2, None), ("a", 2, 2, None), ("b", 1, 1, None)])
+    plays = plays.withColumn("shard", F.when(F.col("session_id") == "a", F.col("session_position")).otherwise(F.lit(3)))
+    near = sessions.near_shards(plays, [2])
+    assert near.columns == plays.columns
+    assert sorted((r["session_id"], r["shard"]) for r in near.collect()) == [("a", 1), ("a", 2)]
+
+
+def test_a_bag_is_dealt_once_for_all_its_horizons(spark, monkeypatch):
+    rows = [(f"s{i}", 1, [float(i % 2)], [0.5] * 2, [i % 2] * 2) for i in range(20)]
+    table = spark.createDataFrame(rows, "session_id string, shard int, history array<double>, prior array<double>, label array<int>")
+    read, frame = [], treem.training_frame
+    monkeypatch.setattr(treem, "training_frame", lambda rows, k: read.append(rows.storageLevel.useMemory) or frame(rows, k))
+    models = treem.fit_bagged(table, {1: [1]}, [1, 2], treem.TreeParams(max_iter=1, max_depth=1))
+    assert read == [True, True] and set(models) == {(1, 1), (1, 2)}
