@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from skiplens import schema as S
+from skiplens.models import sequence as seqm
 from skiplens.models import trees as treem
 from skiplens.operators import cleaning, features, sessions
 from skiplens.plans.evaluation import backtest_prior
@@ -122,3 +123,14 @@ def test_a_bag_is_dealt_once_for_all_its_horizons(spark, monkeypatch):
     monkeypatch.setattr(treem, "training_frame", lambda rows, k: read.append(rows.storageLevel.useMemory) or frame(rows, k))
     models = treem.fit_bagged(table, {1: [1]}, [1, 2], treem.TreeParams(max_iter=1, max_depth=1))
     assert read == [True, True] and set(models) == {(1, 1), (1, 2)}
+
+
+def test_tensors_and_targets_come_from_one_move_of_plays(spark):
+    layout = features.SequenceLayout(vocab={}, ranges={}, channels=[("skip_2", "h"), ("percent_total", "t")])
+    plays = _plays(spark, [("a", 1, 2, None), ("a", 2, 2, None), ("b", 1, 2, None), ("c", 1, 1, None)])
+    split = sessions.split_halves(cleaning.clean_plays(plays.withColumn("skip_2", F.lit(True)), 3)).withColumn("percent_total", F.lit(0.5))
+    tensors = features.sequence_table(split, layout, 3, {"m": seqm.target_slots(F.col("skip_2"), ~F.col("is_history"))})
+    rows = seqm.with_targets(tensors)
+    assert len(re.findall(r"Exchange hashpartitioning", rows._jdf.queryExecution().executedPlan().toString())) == 1
+    apart = seqm.session_rows(features.sequence_table(split, layout), split.filter("not is_history"))
+    assert [r.asDict() for r in rows.collect()] == [r.asDict() for r in apart.collect()] and rows.first()["session_id"] == "a"
